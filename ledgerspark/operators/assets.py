@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions.dates import epoch_seconds_utc
 from ledgerspark.functions.text import safe_file_name
+from ledgerspark.session import ship_package
 
 # Image types the shop accepts, by the text after the last '.'.
 ALLOWED_EXTENSIONS = ("png", "jpg", "jpeg", "gif", "webp")
@@ -35,6 +36,7 @@ def classify_uploads(uploads: DataFrame) -> DataFrame:
 
 def ingest_uploads(uploads: DataFrame) -> DataFrame:
     """Accepted uploads with their safe, timestamped stored name."""
+    ship_package(uploads.sparkSession)
     accepted = classify_uploads(uploads).where(F.col("reason").isNull())
     stored = F.concat(epoch_seconds_utc("uploaded_at").cast("string"), F.lit("_"), safe_file_name(F.col("file_name")))
     return accepted.select("upload_id", "book_id", stored.alias("stored_name"))

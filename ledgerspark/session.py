@@ -56,3 +56,27 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint folder for one run of a job."""
     base = ensure_checkpoint_dir(spark)
     return os.path.join(base, f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by executor Python workers, once per context.
+
+    Operators that run pandas code on executors call this before building
+    their plan. The package is zipped on the driver and distributed with
+    ``addPyFile``; nothing is needed when executors already have it installed.
+    """
+    import shutil
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="ledgerspark-pkg-")
+    archive = shutil.make_archive(
+        os.path.join(staging, "ledgerspark"), "zip", root_dir=os.path.dirname(package_dir), base_dir="ledgerspark"
+    )
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))
