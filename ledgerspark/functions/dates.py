@@ -33,6 +33,11 @@ def as_timestamp(value: str | dt.datetime | dt.date) -> dt.datetime:
     return dt.datetime.fromisoformat(str(value))
 
 
+def ntz(value) -> Column:
+    """A wall-clock timestamp literal, independent of the session time zone."""
+    return F.lit(as_timestamp(value).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def filter_day_range(df: DataFrame, column: str, start=None, end=None) -> DataFrame:
     """Keep rows whose calendar day lies in [start, end], both inclusive.
 
@@ -44,10 +49,10 @@ def filter_day_range(df: DataFrame, column: str, start=None, end=None) -> DataFr
     c = F.col(column)
     is_ts = dict(df.dtypes)[column].startswith("timestamp")
     if s is not None:
-        df = df.where(c >= (F.lit(as_timestamp(s)).cast("timestamp_ntz") if is_ts else F.lit(s)))
+        df = df.where(c >= (ntz(s) if is_ts else F.lit(s)))
     if e is not None:
         if is_ts:
-            df = df.where(c < F.lit(as_timestamp(e + dt.timedelta(days=1))).cast("timestamp_ntz"))
+            df = df.where(c < ntz(e + dt.timedelta(days=1)))
         else:
             df = df.where(c <= F.lit(e))
     return df
@@ -105,4 +110,4 @@ def parse_iso_date(c: Column | str) -> Column:
 
 def epoch_seconds_utc(c: Column | str) -> Column:
     """Whole seconds since 1970-01-01 of a wall-clock time read as UTC."""
-    return F.timestamp_diff("SECOND", F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz"), col_(c))
+    return F.timestamp_diff("SECOND", ntz(dt.datetime(1970, 1, 1)), col_(c))

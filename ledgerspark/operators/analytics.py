@@ -19,7 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerspark.functions.dates import as_date
+from ledgerspark.functions.dates import as_date, ntz
 from ledgerspark.functions.text import fold_text, strip_ws
 from ledgerspark.session import ship_package
 
@@ -214,7 +214,7 @@ def unpaid_sale_risk(offline: DataFrame, cutoff="2026-01-01") -> DataFrame:
     labelled = offline.where(F.col("payment_status").isin("Lunas", "Belum Lunas") & F.col("sale_date").isNotNull()).withColumn(
         "label", (F.col("payment_status") == "Belum Lunas").cast("double")
     )
-    is_train = F.col("sale_date") < F.lit(start).cast("timestamp_ntz")
+    is_train = F.col("sale_date") < ntz(start)
     train_lines = labelled.where(is_train)
     prior = train_lines.agg(F.avg("label").alias("_prior"))
     strength = 20.0

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.functions.dates import as_timestamp, parse_transfer_date
+from ledgerspark.functions.dates import as_timestamp, ntz, parse_transfer_date
 from ledgerspark.functions.numbers import MONEY, line_total, read_decimal, read_truncated_int
 from ledgerspark.functions.ranking import with_position
 from ledgerspark.functions.text import ci_ai
@@ -406,7 +406,7 @@ def import_offline_sales(sales: DataFrame, buyers: DataFrame, books: DataFrame,
     ok = F.col("book_id").isNotNull() & F.col("total_price").isNotNull()
     accepted = _new_ids(priced.where(ok), sales, [F.col("_o")]).select(
         "file_id", "row_no", "id", "buyer_id", "book_id", "quantity", "total_price", "payment_status",
-        F.lit(as_timestamp(as_of)).cast("timestamp_ntz").alias("sale_date"),
+        ntz(as_of).alias("sale_date"),
     )
     rejected = staged.where(~F.col("checked")).select(*KEY, "sheet_kind", F.col("check_reason").alias("reason"), "book_name").unionByName(
         priced.where(~ok).select(
@@ -431,7 +431,7 @@ def import_online_sales(sales: DataFrame, books: DataFrame, rows: DataFrame, as_
     accepted = _new_ids(priced.where(ok), sales, [F.col("_o")]).select(
         "file_id", "row_no", "id", F.col("buyer").alias("buyer_name"), "buyer_address", "book_id", "quantity",
         "shipping_cost", "total_price", "transfer_date",
-        F.lit(as_timestamp(as_of)).cast("timestamp_ntz").alias("sale_date"),
+        ntz(as_of).alias("sale_date"),
     )
     rejected = staged.where(~F.col("checked")).select(*KEY, "sheet_kind", F.col("check_reason").alias("reason")).unionByName(
         priced.where(~ok).select(
