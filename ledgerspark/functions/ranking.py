@@ -4,12 +4,14 @@
 partition. Here the rows are range-partitioned on the order, sorted inside each
 partition, numbered by their offset inside the partition, and shifted by the row
 counts of the partitions before them. Only one count per partition is
-aggregated, so the cost is one range shuffle plus a tiny aggregate whatever the
-table size.
+aggregated, so the cost is one range shuffle, one write of the numbered rows
+and a tiny aggregate whatever the table size.
 
-The range exchange has an explicit partition count, so adaptive execution does
-not coalesce it, and the numbering branch and the counting branch read the same
-reused exchange; partition ids therefore agree between the two.
+The numbered rows are checkpointed to the session's checkpoint folder before
+they are counted: range bounds come from sampling, so two separate executions
+of the range shuffle could split the rows differently. Reading one
+materialized copy keeps partition ids and counts consistent, also when an
+executor is lost and work is retried.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerspark.session import ensure_checkpoint_dir
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -39,11 +43,12 @@ def with_position(
     order = [F.col(k).asc() if a else F.col(k).desc() for k, a in zip(names, asc)]
     keyed = df.select("*", *[k.alias(nm) for k, nm in zip(keys, names)])
     ranged = keyed.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ensure_checkpoint_dir(spark)
     numbered = ranged.select(
         "*",
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_mid"),
-    )
+    ).checkpoint(eager=True)
     counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",
