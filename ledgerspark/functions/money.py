@@ -22,5 +22,5 @@ def format_amount(c: Column | str) -> Column:
 
     12500.50 gives 'Rp 12.500,5'.
     """
-    body = F.translate(F.format_number(col_(c), "#,##0.###"), ",.", ".,")
+    body = F.translate(F.call_function("format_number", col_(c), F.lit("#,##0.###")), ",.", ".,")
     return F.concat(F.lit("Rp "), body)

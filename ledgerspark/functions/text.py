@@ -20,6 +20,8 @@ NAME_COLLATION = "UNICODE_CI_AI"
 
 # Leading or trailing Unicode white space, as Python's str.strip() removes it.
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The same pattern as a SQL string literal body.
+EDGE_SPACE_SQL = _EDGE_SPACE.replace("\\", "\\\\")
 
 
 def col_(c: Column | str) -> Column:

@@ -26,6 +26,7 @@ from ledgerspark.sources.workbooks import (
     header_row,
     present,
     row_order,
+    with_fields,
 )
 
 PAYMENT_STATUSES = ("Lunas", "Belum Lunas")
@@ -48,7 +49,7 @@ KEY = ["file_id", "row_no"]
 
 
 def _kind(rows: DataFrame, *kinds: str) -> DataFrame:
-    return rows.where(F.col("sheet_kind").isin(*kinds))
+    return with_fields(rows.where(F.col("sheet_kind").isin(*kinds)))
 
 
 def _new_ids(df: DataFrame, existing: DataFrame, order: list[Column], name: str = "id") -> DataFrame:
@@ -76,7 +77,7 @@ def clean_workbook_cells(rows: DataFrame) -> DataFrame:
     amount_present = F.when(kind == "books", present("Harga")).when(kind == "online_sales", present("Ongkir")).otherwise(
         F.lit(False)
     )
-    return rows.select(
+    return with_fields(rows).select(
         "file_id",
         "row_no",
         "sheet_kind",
@@ -207,14 +208,8 @@ def _buyer_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def _upsert(table: DataFrame, staged: DataFrame, value_cols: list[str], kept_cols: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Upsert staged rows into ``table`` by name ignoring case and accents.
-
-    Returns the new table and one outcome per staged row. Existing rows keep
-    their id, spelling and ``kept_cols``; the last valid staged row of a name
-    gives ``value_cols``. New names get the first row's spelling and ids in
-    order of their first valid row.
-    """
+def _upsert_groups(table: DataFrame, staged: DataFrame, value_cols: list[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Valid staged rows grouped by name, the table keyed the same way, and the new names."""
     valid = staged.where("valid").withColumn("_key", ci_ai("name"))
     groups = valid.groupBy("_key").agg(
         F.min_by("name", "_o").alias("_first_name"),
@@ -222,6 +217,32 @@ def _upsert(table: DataFrame, staged: DataFrame, value_cols: list[str], kept_col
         F.max_by(F.struct(*value_cols), "_o").alias("_last"),
     )
     current = table.withColumn("_key", ci_ai("name"))
+    new = groups.join(current.select("_key"), "_key", "left_anti")
+    return groups, current, new
+
+
+def _upsert_outcomes(table: DataFrame, staged: DataFrame, value_cols: list[str]) -> DataFrame:
+    """One outcome per staged row: imported (first valid row of a new name), updated or dropped."""
+    _, _, new = _upsert_groups(table, staged, value_cols)
+    firsts = new.select("_key", F.col("_first_o").alias("_o"), F.lit(True).alias("_is_first"))
+    return staged.withColumn("_key", F.when(F.col("valid"), ci_ai("name"))).join(firsts, ["_key", "_o"], "left").select(
+        "file_id",
+        "row_no",
+        F.when(~F.col("valid"), F.lit("dropped"))
+        .when(F.col("_is_first"), F.lit("imported"))
+        .otherwise(F.lit("updated"))
+        .alias("outcome"),
+    )
+
+
+def _upsert_table(table: DataFrame, staged: DataFrame, value_cols: list[str], kept_cols: list[str]) -> DataFrame:
+    """Upsert staged rows into ``table`` by name ignoring case and accents.
+
+    Existing rows keep their id, spelling and ``kept_cols``; the last valid
+    staged row of a name gives ``value_cols``. New names get the first row's
+    spelling and ids in order of their first valid row.
+    """
+    groups, current, new = _upsert_groups(table, staged, value_cols)
     matched = current.join(groups.select("_key", "_last"), "_key", "left")
     updated = matched.select(
         "id",
@@ -229,44 +250,44 @@ def _upsert(table: DataFrame, staged: DataFrame, value_cols: list[str], kept_col
         *[F.when(F.col("_last").isNotNull(), F.col(f"_last.{c}")).otherwise(F.col(c)).alias(c) for c in value_cols],
         *kept_cols,
     )
-    new = groups.join(current.select("_key"), "_key", "left_anti")
-    new = _new_ids(new, table, [F.col("_first_o")])
-    added = new.select(
+    added = _new_ids(new, table, [F.col("_first_o")]).select(
         "id",
         F.col("_first_name").alias("name"),
         *[F.col(f"_last.{c}").alias(c) for c in value_cols],
         *[F.lit(None).cast("string").alias(c) for c in kept_cols],
     )
-    result = updated.unionByName(added)
-    firsts = new.select("_key", F.col("_first_o").alias("_o"), F.lit(True).alias("_is_first"))
-    outcomes = staged.withColumn("_key", F.when(F.col("valid"), ci_ai("name"))).join(firsts, ["_key", "_o"], "left").select(
-        "file_id",
-        "row_no",
-        F.when(~F.col("valid"), F.lit("dropped"))
-        .when(F.col("_is_first"), F.lit("imported"))
-        .otherwise(F.lit("updated"))
-        .alias("outcome"),
-    )
-    return result, outcomes
+    return updated.unionByName(added)
+
+
+BOOK_VALUES = ["price", "availability", *LINK_COLUMNS.values()]
+
 
+def import_books(books: DataFrame, rows: DataFrame) -> DataFrame:
+    """Catalog after upserting every book workbook row."""
+    return _upsert_table(books, _book_rows(rows), BOOK_VALUES, ["image_filename"])
 
-def import_books(books: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Catalog after upserting every book workbook row, and one outcome per row."""
-    value_cols = ["price", "availability", *LINK_COLUMNS.values()]
-    return _upsert(books, _book_rows(rows), value_cols, ["image_filename"])
 
+def import_books_outcomes(books: DataFrame, rows: DataFrame) -> DataFrame:
+    """One outcome per book workbook row: imported, updated or dropped."""
+    return _upsert_outcomes(books, _book_rows(rows), BOOK_VALUES)
 
-def import_buyers(buyers: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Buyers after upserting every buyer workbook row, and one outcome per row."""
-    result, outcomes = _upsert(buyers, _buyer_rows(rows), ["address"], ["dormitory"])
-    return result, outcomes.replace("dropped", "skipped", subset=["outcome"])
+
+def import_buyers(buyers: DataFrame, rows: DataFrame) -> DataFrame:
+    """Buyers after upserting every buyer workbook row."""
+    return _upsert_table(buyers, _buyer_rows(rows), ["address"], ["dormitory"])
+
+
+def import_buyers_outcomes(buyers: DataFrame, rows: DataFrame) -> DataFrame:
+    """One outcome per buyer workbook row: imported, updated or skipped."""
+    out = _upsert_outcomes(buyers, _buyer_rows(rows), ["address"])
+    return out.replace("dropped", "skipped", subset=["outcome"])
 
 
 def master_import_outcomes(rows: DataFrame, books: DataFrame, buyers: DataFrame) -> DataFrame:
     """Per catalog or buyer file: rows imported as new, updated and dropped."""
-    _, book_out = import_books(books, rows)
-    _, buyer_out = import_buyers(buyers, rows)
-    both = book_out.unionByName(buyer_out.replace("skipped", "dropped", subset=["outcome"]))
+    both = import_books_outcomes(books, rows).unionByName(
+        import_buyers_outcomes(buyers, rows).replace("skipped", "dropped", subset=["outcome"])
+    )
     files = _kind(rows, "books", "buyers").select("file_id", "row_no", "sheet_kind")
     return files.join(both, KEY).groupBy("file_id").agg(
         F.first("sheet_kind").alias("sheet_kind"),
@@ -385,6 +406,39 @@ def resolve_buyers(rows: DataFrame, buyers: DataFrame, check_status: bool = Fals
     )
 
 
+def _rejects(staged: DataFrame, priced: DataFrame) -> DataFrame:
+    """Rows failing the field checks, then checked rows whose book is unknown or whose total overflows."""
+    unknown = F.format_string(UNKNOWN_BOOK_FORMAT, F.col("book_name"))
+    return staged.where(~F.col("checked")).select(*KEY, "sheet_kind", F.col("check_reason").alias("reason")).unionByName(
+        priced.where(F.col("book_id").isNull() | F.col("total_price").isNull()).select(
+            *KEY, "sheet_kind",
+            F.when(F.col("book_id").isNull(), unknown).otherwise(F.lit("Total Harga melebihi batas")).alias("reason"),
+        )
+    )
+
+
+def _offline_priced(staged: DataFrame, books: DataFrame) -> DataFrame:
+    return _match_books(staged.where("checked"), books).withColumn("total_price", line_total(F.col("price"), F.col("quantity")))
+
+
+def _online_priced(staged: DataFrame, books: DataFrame) -> DataFrame:
+    return _match_books(staged.where("checked"), books).withColumn(
+        "total_price", line_total(F.col("price"), F.col("quantity"), F.col("shipping_cost"))
+    )
+
+
+def offline_import_rejects(rows: DataFrame, books: DataFrame) -> DataFrame:
+    """In-store sales rows an import skips, with the reason."""
+    staged = _offline_rows(rows)
+    return _rejects(staged, _offline_priced(staged, books))
+
+
+def online_import_rejects(rows: DataFrame, books: DataFrame, as_of) -> DataFrame:
+    """Shipped-sales rows an import skips, with the reason."""
+    staged = _online_rows(rows, as_of)
+    return _rejects(staged, _online_priced(staged, books))
+
+
 def import_offline_sales(sales: DataFrame, buyers: DataFrame, books: DataFrame, rows: DataFrame, as_of) -> dict[str, DataFrame]:
     """Import in-store sales rows: new buyers, new sale lines and rejected rows.
 
@@ -399,49 +453,27 @@ def import_offline_sales(sales: DataFrame, buyers: DataFrame, books: DataFrame,
         F.lit(None).cast("string").alias("dormitory"), "_key",
     )
     all_buyers = buyers.select("id", ci_ai("name").alias("_key")).unionByName(new_buyers.select("id", "_key"))
-    with_buyer = checked.withColumn("_key", ci_ai("buyer")).join(
+    priced = _offline_priced(staged, books).withColumn("_key", ci_ai("buyer")).join(
         all_buyers.withColumnRenamed("id", "buyer_id"), "_key", "left"
     )
-    priced = _match_books(with_buyer, books).withColumn("total_price", line_total(F.col("price"), F.col("quantity")))
     ok = F.col("book_id").isNotNull() & F.col("total_price").isNotNull()
     accepted = _new_ids(priced.where(ok), sales, [F.col("_o")]).select(
         "file_id", "row_no", "id", "buyer_id", "book_id", "quantity", "total_price", "payment_status",
         ntz(as_of).alias("sale_date"),
     )
-    rejected = staged.where(~F.col("checked")).select(*KEY, "sheet_kind", F.col("check_reason").alias("reason"), "book_name").unionByName(
-        priced.where(~ok).select(
-            *KEY, "sheet_kind",
-            F.when(F.col("book_id").isNull(), F.format_string(UNKNOWN_BOOK_FORMAT, F.col("book_name"))).otherwise(
-                F.lit("Total Harga melebihi batas")
-            ).alias("reason"),
-            "book_name",
-        )
-    )
-    return {"sales": accepted, "buyers": new_buyers.drop("_key"), "rejected": rejected.drop("book_name")}
+    return {"sales": accepted, "buyers": new_buyers.drop("_key"), "rejected": _rejects(staged, _offline_priced(staged, books))}
 
 
 def import_online_sales(sales: DataFrame, books: DataFrame, rows: DataFrame, as_of) -> dict[str, DataFrame]:
     """Import shipped-sales rows: each row priced with its own shipping, not split."""
     staged = _online_rows(rows, as_of)
-    checked = staged.where("checked")
-    priced = _match_books(checked, books).withColumn(
-        "total_price", line_total(F.col("price"), F.col("quantity"), F.col("shipping_cost"))
-    )
+    priced = _online_priced(staged, books)
     ok = F.col("book_id").isNotNull() & F.col("total_price").isNotNull()
     accepted = _new_ids(priced.where(ok), sales, [F.col("_o")]).select(
         "file_id", "row_no", "id", F.col("buyer").alias("buyer_name"), "buyer_address", "book_id", "quantity",
-        "shipping_cost", "total_price", "transfer_date",
-        ntz(as_of).alias("sale_date"),
-    )
-    rejected = staged.where(~F.col("checked")).select(*KEY, "sheet_kind", F.col("check_reason").alias("reason")).unionByName(
-        priced.where(~ok).select(
-            *KEY, "sheet_kind",
-            F.when(F.col("book_id").isNull(), F.format_string(UNKNOWN_BOOK_FORMAT, F.col("book_name"))).otherwise(
-                F.lit("Total Harga melebihi batas")
-            ).alias("reason"),
-        )
+        "shipping_cost", "total_price", "transfer_date", ntz(as_of).alias("sale_date"),
     )
-    return {"sales": accepted, "rejected": rejected}
+    return {"sales": accepted, "rejected": _rejects(staged, priced)}
 
 
 def import_warnings(rejected: DataFrame) -> DataFrame:

@@ -36,12 +36,12 @@ def repeated_workbook_uploads(spark: SparkSession, root: str) -> DataFrame:
 
 def import_books_workbooks(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return imports.import_books(t.books, t.workbook_rows)[0]
+    return imports.import_books(t.books, t.workbook_rows)
 
 
 def import_buyers_workbooks(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return imports.import_buyers(t.offline_buyers, t.workbook_rows)[0]
+    return imports.import_buyers(t.offline_buyers, t.workbook_rows)
 
 
 def master_import_outcomes(spark: SparkSession, root: str) -> DataFrame:
@@ -78,8 +78,9 @@ def import_online_sales_workbooks(spark: SparkSession, root: str, as_of=IMPORT_A
 
 
 def import_warnings(spark: SparkSession, root: str, as_of=IMPORT_AS_OF) -> DataFrame:
-    off = import_offline_sales_outputs(spark, root, as_of)["rejected"]
-    on = import_online_sales_outputs(spark, root, as_of)["rejected"]
+    t = Tables(spark, root)
+    off = imports.offline_import_rejects(t.workbook_rows, t.books)
+    on = imports.online_import_rejects(t.workbook_rows, t.books, as_of)
     return imports.import_warnings(off.unionByName(on))
 
 

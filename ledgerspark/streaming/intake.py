@@ -55,10 +55,15 @@ def start_order_intake(spark: SparkSession, requests_root: str, books: DataFrame
     base = output.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        off, on, rejected = price_batch(batch, books, buyers)
-        off.write.mode("overwrite").parquet(f"{base}/offline/batch={batch_id}")
-        on.write.mode("overwrite").parquet(f"{base}/online/batch={batch_id}")
-        rejected.write.mode("overwrite").parquet(f"{base}/rejected/batch={batch_id}")
+        # The batch feeds three outputs; keep it so the source is read once.
+        batch.persist()
+        try:
+            off, on, rejected = price_batch(batch, books, buyers)
+            off.write.mode("overwrite").parquet(f"{base}/offline/batch={batch_id}")
+            on.write.mode("overwrite").parquet(f"{base}/online/batch={batch_id}")
+            rejected.write.mode("overwrite").parquet(f"{base}/rejected/batch={batch_id}")
+        finally:
+            batch.unpersist()
 
     writer = distinct.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write).queryName("order_intake")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
