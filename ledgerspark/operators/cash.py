@@ -123,22 +123,26 @@ def cash_report_rows(cash: DataFrame) -> DataFrame:
     )
 
 
+def _footer_row(k: int, label: str, value):
+    return F.struct(F.lit(k).alias("k"), F.lit(label).alias("label"), value.cast(SUM_MONEY).alias("value"))
+
+
 def cash_report(cash: DataFrame) -> DataFrame:
     """The full export: every entry, then a blank row and the summary footer.
 
     Labels sit in Tanggal and totals in Jumlah; the other footer cells are ''.
-    ``line`` gives the row order of the sheet.
+    ``section`` orders the detail (0) before the footer rows (1-5).
     """
     detail = cash_report_rows(cash)
     s = cash_summary(cash)
     footer = s.select(
         F.inline(
             F.array(
-                F.struct(F.lit(1).alias("k"), F.lit("").alias("label"), F.lit(None).cast(SUM_MONEY).alias("value")),
-                F.struct(F.lit(2), F.lit(FOOTER_TITLE), F.lit(None).cast(SUM_MONEY)),
-                F.struct(F.lit(3), F.lit(FOOTER_DEBIT), F.col("total_debit")),
-                F.struct(F.lit(4), F.lit(FOOTER_KREDIT), F.col("total_kredit")),
-                F.struct(F.lit(5), F.lit(FOOTER_BALANCE), F.col("total_kas").cast(SUM_MONEY)),
+                _footer_row(1, "", F.lit(None).cast(SUM_MONEY)),
+                _footer_row(2, FOOTER_TITLE, F.lit(None).cast(SUM_MONEY)),
+                _footer_row(3, FOOTER_DEBIT, F.col("total_debit")),
+                _footer_row(4, FOOTER_KREDIT, F.col("total_kredit")),
+                _footer_row(5, FOOTER_BALANCE, F.col("total_kas").cast(SUM_MONEY)),
             )
         )
     ).select(

@@ -72,15 +72,18 @@ def _resolve(
     values: list[str],
     delete_guard: DataFrame | None = None,
     unique_name: bool = False,
+    kept: list[str] = (),
 ) -> Resolved:
     """Apply a prepared change log to ``table``.
 
     ``log`` has change_id, o, action, ref, ``valid`` (form checks for inserts
-    and updates) and the new ``values`` columns. ``delete_guard`` lists ids
-    whose deletion is refused, with a ``guard_count``.
+    and updates) and the new ``values`` columns; ``kept`` columns are never
+    changed by an edit and come from the original row or from the insert.
+    ``delete_guard`` lists ids whose deletion is refused, with a ``guard_count``.
     """
     spark = table.sparkSession
     ensure_checkpoint_dir(spark)
+    kept = list(kept)
     base = table.select("id", *values)
     top = table.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"))
     log = log.cache()
@@ -117,14 +120,14 @@ def _resolve(
         .groupBy("id")
         .agg(F.max_by(F.struct(*values), "o").alias("_new"))
     )
-    inserted_ids = applied.where(F.col("action") == "insert").select("id")
-    merged = base.join(last, "id", "left").select(
-        "id", *[F.when(F.col("_new").isNotNull(), F.col(f"_new.{v}")).otherwise(F.col(v)).alias(v) for v in values]
+    inserted = applied.where(F.col("action") == "insert").join(log.select("change_id", *kept), "change_id").select("id", *kept)
+    merged = table.select("id", *kept).join(base, "id").join(last, "id", "left").select(
+        "id",
+        *[F.when(F.col("_new").isNotNull(), F.col(f"_new.{v}")).otherwise(F.col(v)).alias(v) for v in values],
+        *kept,
     )
-    new_rows = last.join(inserted_ids, "id", "left_semi").join(base.select("id"), "id", "left_anti").select(
-        "id", *[F.col(f"_new.{v}").alias(v) for v in values]
-    )
-    result = merged.unionByName(new_rows).join(killed, "id", "left_anti")
+    new_rows = last.join(inserted, "id").select("id", *[F.col(f"_new.{v}").alias(v) for v in values], *kept)
+    result = merged.unionByName(new_rows).join(killed, "id", "left_anti").select(*table.columns)
     return Resolved(result, outcomes)
 
 
@@ -209,11 +212,8 @@ def apply_buyer_changes(buyers: DataFrame, changes: DataFrame, offline: DataFram
         "change_id", "o", "action", "ref", valid.alias("valid"),
         body("name").alias("name"), body("address").alias("address"), F.lit(None).cast("string").alias("dormitory"),
     )
-    # The dormitory is kept: an edit carries the current value forward.
-    current = buyers.select(F.col("id").alias("ref"), F.col("dormitory").alias("_dorm"))
-    prepared = prepared.join(current, "ref", "left").withColumn("dormitory", F.col("_dorm")).drop("_dorm")
     sales = offline.groupBy(F.col("buyer_id").alias("id")).agg(F.count(F.lit(1)).alias("guard_count"))
-    resolved = _resolve(buyers, prepared, ["name", "address", "dormitory"], sales, unique_name=True)
+    resolved = _resolve(buyers, prepared, ["name", "address"], sales, unique_name=True, kept=["dormitory"])
     outcomes = resolved.outcomes.withColumn(
         "outcome", F.when(F.col("outcome") == "blocked", F.lit("refused")).otherwise(F.col("outcome"))
     )
@@ -238,13 +238,13 @@ def apply_offline_sale_changes(sales: DataFrame, changes: DataFrame, books: Data
         & F.col("payment_status").isin(*PAYMENT_STATUSES) & F.col("price").isNotNull() & F.col("_buyer_ok").isNotNull()
         & total.isNotNull() & (F.col("action") == "update")
     )
-    current = sales.select(F.col("id").alias("ref"), F.col("sale_date").alias("_kept"))
-    prepared = prepared.join(current, "ref", "left").select(
+    prepared = prepared.select(
         "change_id", "o", "action", "ref", F.coalesce(valid, F.lit(False)).alias("valid"),
-        "buyer_id", "book_id", "quantity", total.alias("total_price"), "payment_status", F.col("_kept").alias("sale_date"),
+        "buyer_id", "book_id", "quantity", total.alias("total_price"), "payment_status",
+        F.lit(None).cast("timestamp_ntz").alias("sale_date"),
     )
-    values = ["buyer_id", "book_id", "quantity", "total_price", "payment_status", "sale_date"]
-    return _resolve(sales, prepared, values)
+    values = ["buyer_id", "book_id", "quantity", "total_price", "payment_status"]
+    return _resolve(sales, prepared, values, kept=["sale_date"])
 
 
 def apply_online_sale_changes(sales: DataFrame, changes: DataFrame, books: DataFrame) -> Resolved:
@@ -264,14 +264,13 @@ def apply_online_sale_changes(sales: DataFrame, changes: DataFrame, books: DataF
         & F.col("shipping_cost").isNotNull() & F.col("transfer_date").isNotNull() & F.col("price").isNotNull()
         & total.isNotNull() & (F.col("action") == "update")
     )
-    current = sales.select(F.col("id").alias("ref"), F.col("sale_date").alias("_kept"))
-    prepared = prepared.join(current, "ref", "left").select(
+    prepared = prepared.select(
         "change_id", "o", "action", "ref", F.coalesce(valid, F.lit(False)).alias("valid"),
         "buyer_name", "buyer_address", "book_id", "quantity", "shipping_cost", total.alias("total_price"),
-        "transfer_date", F.col("_kept").alias("sale_date"),
+        "transfer_date", F.lit(None).cast("timestamp_ntz").alias("sale_date"),
     )
-    values = ["buyer_name", "buyer_address", "book_id", "quantity", "shipping_cost", "total_price", "transfer_date", "sale_date"]
-    return _resolve(sales, prepared, values)
+    values = ["buyer_name", "buyer_address", "book_id", "quantity", "shipping_cost", "total_price", "transfer_date"]
+    return _resolve(sales, prepared, values, kept=["sale_date"])
 
 
 def apply_cash_changes(cash: DataFrame, changes: DataFrame) -> Resolved:
@@ -280,15 +279,14 @@ def apply_cash_changes(cash: DataFrame, changes: DataFrame) -> Resolved:
     amount = read_decimal(body("amount"))
     rdate = parse_iso_date(body("record_date"))
     valid = body("type").isin(*CASH_TYPES) & amount.isNotNull() & rdate.isNotNull()
-    current = cash.select(F.col("id").alias("ref"), F.col("created_at").alias("_kept"))
-    prepared = log.join(current, "ref", "left").select(
+    prepared = log.select(
         "change_id", "o", "action", "ref", F.coalesce(valid, F.lit(False)).alias("valid"),
         body("type").alias("type"), F.coalesce(body("description"), F.lit("")).alias("description"), amount.alias("amount"),
         F.coalesce(body("category"), F.lit("")).alias("category"), rdate.alias("record_date"),
-        F.when(F.col("action") == "insert", F.col("submitted_at")).otherwise(F.col("_kept")).alias("created_at"),
+        F.col("submitted_at").alias("created_at"),
     )
-    values = ["type", "description", "amount", "category", "record_date", "created_at"]
-    return _resolve(cash, prepared, values)
+    values = ["type", "description", "amount", "category", "record_date"]
+    return _resolve(cash, prepared, values, kept=["created_at"])
 
 
 def assign_ids(books: DataFrame, changes: DataFrame) -> DataFrame:
