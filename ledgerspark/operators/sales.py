@@ -301,3 +301,57 @@ def online_order_reconstruction(online: DataFrame) -> DataFrame:
         )
     )
 
+
+
+def offline_sales_report(sales: DataFrame, buyers: DataFrame, books: DataFrame, status=None, start=None, end=None) -> DataFrame:
+    """The in-store sales export sheet, newest entry first.
+
+    Shows today's unit price beside the total stored at sale time, and a NULL
+    status as paid, as the export always has.
+    """
+    rows = filter_day_range(sales, "sale_date", start, end)
+    cond = _status_matches(status)
+    if cond is not None:
+        rows = rows.where(cond)
+    b = buyers.select(F.col("id").alias("buyer_id"), F.col("name").alias("_buyer"), F.col("address").alias("_addr"))
+    k = books.select(F.col("id").alias("book_id"), F.col("name").alias("_book"), F.col("price").alias("_price"))
+    return (
+        rows.join(b, "buyer_id")
+        .join(k, "book_id")
+        .select(
+            F.date_format("sale_date", DAY_FIRST_MINUTES).alias("Tanggal Transaksi"),
+            F.col("_buyer").alias("Nama Pembeli"),
+            F.col("_addr").alias("Alamat"),
+            F.col("_book").alias("Nama Kitab"),
+            F.col("quantity").alias("Jumlah"),
+            F.col("_price").alias("Harga Satuan"),
+            F.col("total_price").alias("Total Harga"),
+            F.coalesce("payment_status", F.lit(PAID)).alias("Status Pembayaran"),
+            F.col("id").alias("_id"),
+        )
+        .orderBy(F.col("_id").desc())
+        .drop("_id")
+    )
+
+
+def online_sales_report(sales: DataFrame, books: DataFrame, start=None, end=None) -> DataFrame:
+    """The shipped sales export sheet, filtered on the transfer date, newest entry first."""
+    rows = filter_day_range(sales, "transfer_date", start, end)
+    k = books.select(F.col("id").alias("book_id"), F.col("name").alias("_book"), F.col("price").alias("_price"))
+    return (
+        rows.join(k, "book_id")
+        .select(
+            F.date_format("sale_date", DAY_FIRST_MINUTES).alias("Tanggal Transaksi"),
+            F.date_format("transfer_date", DAY_FIRST).alias("Tanggal Transfer"),
+            F.col("buyer_name").alias("Nama Pembeli"),
+            F.col("buyer_address").alias("Alamat Pengiriman"),
+            F.col("_book").alias("Nama Kitab"),
+            F.col("quantity").alias("Jumlah"),
+            F.col("_price").alias("Harga Kitab"),
+            F.col("shipping_cost").alias("Ongkir"),
+            F.col("total_price").alias("Total Harga"),
+            F.col("id").alias("_id"),
+        )
+        .orderBy(F.col("_id").desc())
+        .drop("_id")
+    )

@@ -189,3 +189,13 @@ def sales_history_json_export(spark: SparkSession, root: str) -> DataFrame:
 
 def online_order_reconstruction(spark: SparkSession, root: str) -> DataFrame:
     return sales.online_order_reconstruction(Tables(spark, root).online_sales)
+
+
+def offline_sales_report(spark: SparkSession, root: str, status=None, start=None, end=None) -> DataFrame:
+    t = Tables(spark, root)
+    return sales.offline_sales_report(t.offline_sales, t.offline_buyers, t.books, status, start, end)
+
+
+def online_sales_report(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    t = Tables(spark, root)
+    return sales.online_sales_report(t.online_sales, t.books, start, end)
