@@ -85,22 +85,25 @@ def _resolve(
     ensure_checkpoint_dir(spark)
     kept = list(kept)
     base = table.select("id", *values)
-    top = table.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"))
-    log = log.cache()
+    # Inputs every round reads: the largest id, the change log and the delete guard
+    # (one row per guarded id) are materialized once instead of recomputed per round.
+    top = table.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top")).checkpoint()
+    log = log.checkpoint()
     if delete_guard is None:
         delete_guard = spark.createDataFrame([], "id bigint, guard_count bigint")
+    delete_guard = delete_guard.checkpoint()
 
     conflicts = spark.createDataFrame([], "change_id bigint")
-    for _ in range(MAX_ROUNDS if unique_name else 1):
-        status = _evaluate(base, log, top, values, delete_guard, conflicts, unique_name)
+    for _ in range(MAX_ROUNDS):
+        # One materialized status per round: it is small (one row per change) and read several times.
+        status = _evaluate(base, log, top, values, delete_guard, conflicts, unique_name).checkpoint()
         if not unique_name:
             break
-        found = status.where("conflict").select("change_id").checkpoint()
+        found = status.where("conflict").select("change_id")
         changed = found.join(conflicts, "change_id", "left_anti").count() + conflicts.join(found, "change_id", "left_anti").count()
-        conflicts = found
         if changed == 0:
             break
-    status = _evaluate(base, log, top, values, delete_guard, conflicts, unique_name)
+        conflicts = found.checkpoint()
 
     outcome = (
         F.when(F.col("action") == "insert", F.when(F.col("valid") & ~F.col("conflict"), "applied").otherwise("rejected"))
@@ -114,13 +117,11 @@ def _resolve(
 
     applied = outcomes.where(F.col("outcome") == "applied")
     killed = applied.where(F.col("action") == "delete").select("id").distinct()
-    last = (
-        applied.where(F.col("action").isin("insert", "update"))
-        .join(log.select("change_id", *values), "change_id")
-        .groupBy("id")
-        .agg(F.max_by(F.struct(*values), "o").alias("_new"))
+    changed_rows = status.where(F.col("action").isin("insert", "update")).join(
+        applied.select("change_id"), "change_id", "left_semi"
     )
-    inserted = applied.where(F.col("action") == "insert").join(log.select("change_id", *kept), "change_id").select("id", *kept)
+    last = changed_rows.groupBy("id").agg(F.max_by(F.struct(*values), "o").alias("_new"))
+    inserted = changed_rows.where(F.col("action") == "insert").select("id", *kept)
     merged = table.select("id", *kept).join(base, "id").join(last, "id", "left").select(
         "id",
         *[F.when(F.col("_new").isNotNull(), F.col(f"_new.{v}")).otherwise(F.col(v)).alias(v) for v in values],
