@@ -36,7 +36,6 @@ CASH_TYPES = ("debit", "kredit")
 BOOK_LINKS = ("link_ig", "link_wa", "link_shopee", "link_tiktok")
 # Largest ordinal used for "never": later than any change.
 _NEVER = 2**62
-MAX_ROUNDS = 50
 
 
 def change_log(changes: DataFrame, target: str) -> DataFrame:
@@ -94,7 +93,10 @@ def _resolve(
     delete_guard = delete_guard.checkpoint()
 
     conflicts = spark.createDataFrame([], "change_id bigint")
-    for _ in range(MAX_ROUNDS):
+    # Round k settles at least the first k changes, so changes + 1 rounds always reach the
+    # fixed point; the loop stops as soon as the rejected set repeats.
+    rounds = log.count() + 1 if unique_name else 1
+    for round_no in range(1, rounds + 1):
         # One materialized status per round: it is small (one row per change) and read several times.
         status = _evaluate(base, log, top, values, delete_guard, conflicts, unique_name).checkpoint()
         if not unique_name:
@@ -103,6 +105,8 @@ def _resolve(
         changed = found.join(conflicts, "change_id", "left_anti").count() + conflicts.join(found, "change_id", "left_anti").count()
         if changed == 0:
             break
+        if round_no == rounds:
+            raise RuntimeError("name conflicts did not settle; the change order is not total")
         conflicts = found.checkpoint()
 
     outcome = (
@@ -159,10 +163,23 @@ def _evaluate(base, log, top, values, guard, conflicts, unique_name) -> DataFram
     ev = ev.withColumn("exists_at", F.coalesce(exists_at, F.lit(False)) | (F.col("action") == "insert"))
     if not unique_name:
         return ev.withColumn("conflict", F.lit(False))
+    # One row per change, read by the result and by three branches below: materialize it
+    # once so the joins and windows above are not rerun for each branch.
+    ev = ev.checkpoint()
 
     sets_name = F.col("action").isin("insert", "update") & F.col("valid") & F.col("exists_at")
+    # A rejected insert has no id yet; a negative stand-in keeps it distinct from every record.
+    candidates = ev.where(sets_name).select(
+        "change_id", F.coalesce(F.col("id"), -F.col("change_id")).alias("id"), "o", ci_ai("name").alias("key")
+    )
     # Name intervals: the table's names from ordinal 0, then every accepted rename or insert.
-    name_events = base.select("id", F.lit(0).cast("bigint").alias("start"), ci_ai("name").alias("key")).unionByName(
+    # Only names some change asks for can conflict, so the table contributes just those rows
+    # (a semi-join on the change keys) and a round costs the batch's size, not the table's.
+    # Dropping a record's first interval leaves the later ones as they are.
+    table_names = base.select("id", F.lit(0).cast("bigint").alias("start"), ci_ai("name").alias("key")).join(
+        candidates.select("key"), "key", "left_semi"
+    )
+    name_events = table_names.unionByName(
         ev.where(sets_name & ~F.col("_c")).select("id", F.col("o").alias("start"), ci_ai("name").alias("key"))
     )
     kills = ev.where(F.col("_kill").isNotNull()).select("id", "_kill").distinct()
@@ -172,11 +189,7 @@ def _evaluate(base, log, top, values, guard, conflicts, unique_name) -> DataFram
         "key",
         "start",
         F.coalesce(F.lead("start").over(w), F.col("_kill"), F.lit(_NEVER)).alias("end"),
-    )
-    # A rejected insert has no id yet; a negative stand-in keeps it distinct from every record.
-    candidates = ev.where(sets_name).select(
-        "change_id", F.coalesce(F.col("id"), -F.col("change_id")).alias("id"), "o", ci_ai("name").alias("key")
-    )
+    ).checkpoint()
     hits = candidates.join(intervals, "key").where(
         (F.col("holder") != F.col("id")) & (F.col("start") < F.col("o")) & (F.col("o") < F.col("end"))
     ).select("change_id").distinct().withColumn("conflict", F.lit(True))
