@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions.dates import as_date, ntz
 from ledgerspark.functions.text import fold_text, strip_ws
-from ledgerspark.session import ship_package
+from ledgerspark.session import ensure_checkpoint_dir, ship_package
 
 # log2 of the HLL sketch size: 2^14 buckets, relative standard error about 0.8%.
 HLL_LG_K = 14
@@ -244,6 +244,10 @@ def unpaid_sale_risk(offline: DataFrame, cutoff="2026-01-01") -> DataFrame:
             ((F.coalesce("_bu", F.lit(0)) + F.lit(strength) * p) / (F.coalesce("_bn", F.lit(0)) + F.lit(strength))).alias("book_rate"),
         )
     )
+    # The features feed the scaler fit, the regression and the scoring pass; materializing
+    # them once (one narrow row per line) saves rerunning the history windows for each.
+    ensure_checkpoint_dir(offline.sparkSession)
+    feats = feats.checkpoint()
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=RISK_FEATURES, outputCol="raw", handleInvalid="keep"),
