@@ -153,8 +153,11 @@ def _evaluate(base, log, top, values, guard, conflicts, unique_name) -> DataFram
     alive_delete = (F.col("action") == "delete") & F.col("created_o").isNotNull() & (F.col("o") > F.col("created_o")) & F.col(
         "guard_count"
     ).isNull()
-    w_id = Window.partitionBy("id")
-    ev = ev.withColumn("_kill", F.min(F.when(alive_delete, F.col("o"))).over(w_id))
+    # First effective delete per record, as a grouped minimum (combined map-side) joined
+    # back: a record with very many changes, or the rejected inserts that share a NULL id,
+    # never gather in one window partition; AQE splits a skewed side of the join.
+    first_kill = ev.where(alive_delete).groupBy("id").agg(F.min("o").alias("_kill"))
+    ev = ev.join(first_kill, "id", "left")
     exists_at = (
         F.col("created_o").isNotNull()
         & (F.col("o") > F.col("created_o"))
