@@ -66,6 +66,11 @@ def with_position(
 
 def with_rank(df: DataFrame, value: Column, tie_key: Column, name: str = "rank", descending: bool = True) -> DataFrame:
     """Competition rank: 1 + number of rows with a strictly better ``value``."""
-    positioned = with_position(df, [value, tie_key], [not descending, True], name="_pos")
-    w = Window.partitionBy(value)
-    return positioned.withColumn(name, F.min("_pos").over(w).cast("int")).drop("_pos")
+    positioned = with_position(df, [value, tie_key], [not descending, True], name="_pos").withColumn("_rank_value", value)
+    # The rank of a tie group is its first position: a grouped minimum (combined map-side)
+    # joined back, so a value shared by a large share of the rows never fills one task.
+    firsts = positioned.groupBy(F.col("_rank_value").alias("_rv")).agg(F.min("_pos").cast("int").alias(name))
+    return (
+        positioned.join(firsts, F.col("_rank_value").eqNullSafe(F.col("_rv")))
+        .drop("_pos", "_rank_value", "_rv")
+    )
