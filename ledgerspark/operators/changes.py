@@ -126,7 +126,8 @@ def _resolve(
     )
     last = changed_rows.groupBy("id").agg(F.max_by(F.struct(*values), "o").alias("_new"))
     inserted = changed_rows.where(F.col("action") == "insert").select("id", *kept)
-    merged = table.select("id", *kept).join(base, "id").join(last, "id", "left").select(
+    # The table is read once (no self-join on id), and only the edited ids meet ``last``.
+    merged = table.select("id", *values, *kept).join(last, "id", "left").select(
         "id",
         *[F.when(F.col("_new").isNotNull(), F.col(f"_new.{v}")).otherwise(F.col(v)).alias(v) for v in values],
         *kept,
