@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.words import NON_ALPHANUMERIC, Words, text_chunks
+from ledgerspark.llm.rows import without
+from ledgerspark.llm.words import NON_ALPHANUMERIC, Words, members, text_chunks
 from ledgerspark.session import ensure_checkpoint_dir, ship_package
 
 WINDOW = 10
@@ -85,8 +86,7 @@ def benchmark_overlap(
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """`documents` without the rows that hold a passage of the benchmark."""
-    leaked = benchmark_overlap(documents, benchmark).where("contaminated").select("doc_id").distinct()
-    return documents.join(leaked, "doc_id", "left_anti").select(documents.columns)
+    return without(documents, benchmark_overlap(documents, benchmark).where("contaminated"))
 
 
 def _index(texts: DataFrame, items: pa.Table, window: int) -> dict[str, np.ndarray | list[str]]:
@@ -127,21 +127,12 @@ def _index(texts: DataFrame, items: pa.Table, window: int) -> dict[str, np.ndarr
     }
 
 
-def _places(values: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
-    """Indexes of the values that are in the sorted vocabulary."""
-    marked = np.zeros(1 << 16, bool)
-    marked[(vocabulary >> np.uint64(48)).astype(np.int64)] = True
-    maybe = np.flatnonzero(marked[(values >> np.uint64(48)).astype(np.int64)])
-    at = np.minimum(np.searchsorted(vocabulary, values[maybe]), len(vocabulary) - 1)
-    return maybe[vocabulary[at] == values[maybe]]
-
-
 def _count(batches: Iterator[pa.RecordBatch], vocabulary: np.ndarray) -> Iterator[pa.RecordBatch]:
     total = np.zeros(len(vocabulary), np.int64)
     for batch in batches:
         for _, _, data, starts in text_chunks(batch):
             words = Words(data, starts, NON_ALPHANUMERIC).hashes()
-            total += np.bincount(np.searchsorted(vocabulary, words[_places(words, vocabulary)]), minlength=len(total))
+            total += np.bincount(np.searchsorted(vocabulary, words[members(words, vocabulary)]), minlength=len(total))
     code = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(code), pa.array(total[code])], ["code", "n"])
 
@@ -168,7 +159,7 @@ def _find(batches: Iterator[pa.RecordBatch], index: dict) -> Iterator[pa.RecordB
 def _spans(found: Words, index: dict) -> np.ndarray:
     """Rows (text, item, first word, end word) of the windows in these texts, overlapping ones merged."""
     words, keys = found.hashes(), index["keys"]
-    place = _places(words, keys)
+    place = members(words, keys)
     low, high = np.searchsorted(keys, words[place]), np.searchsorted(keys, words[place], "right")
     kept = []
     # A frequent key can have many windows: take its places in runs, so memory stays bounded.

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.components import components
+from ledgerspark.llm.rows import sized, without
 from ledgerspark.llm.words import SPACES, Words, mix, shingles, text_chunks
 from ledgerspark.session import ensure_checkpoint_dir, ship_package
 
@@ -34,7 +35,6 @@ BANDS = 60
 BAND_VALUES = 6
 BLOCK_DOCUMENTS = 1024
 BLOCK_SHINGLES = 2_000_000
-BROADCAST_ROWS = 1_000_000
 
 _PERMUTATIONS = np.random.default_rng(7).integers(0, 2**63, BANDS * BAND_VALUES // 2, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -63,7 +63,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     keys = known.join(first_of_each, "doc_id").select("doc_id", F.explode("bands").alias("band"))
     nearest = keys.groupBy("band").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
     shared = keys.join(nearest, "band").where("doc_id != first").select("doc_id", "first")
-    families = components(shared).withColumnRenamed("component", "family").checkpoint()
+    families = components(shared).withColumnRenamed("component", "family")
     links = _links(texts, families)
 
     groups = components(twins.union(links))
@@ -81,9 +81,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
 
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
     """`documents` without the near copies: of each group the row with the smallest doc_id stays."""
-    found = near_duplicates(documents)
-    dropped = found.where("not kept").select("doc_id").distinct()
-    return documents.join(dropped, "doc_id", "left_anti").select(documents.columns)
+    return without(documents, near_duplicates(documents).where("not kept"))
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,9 +118,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _links(texts: DataFrame, families: DataFrame) -> DataFrame:
     """Spanning links (a, b) between the documents of each family with similar enough sets."""
-    if families.count() <= BROADCAST_ROWS:
-        families = F.broadcast(families)
-    members = texts.join(families, F.col("doc_id") == F.col("node")).select("family", "doc_id", "text").checkpoint()
+    members = texts.join(sized(families), F.col("doc_id") == F.col("node")).select("family", "doc_id", "text").checkpoint()
     words = F.length("text") / 6
     sizes = members.groupBy("family").agg(
         F.ceil(F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum(words) / BLOCK_SHINGLES)).cast("int").alias("blocks")

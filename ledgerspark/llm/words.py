@@ -121,3 +121,12 @@ def shingles(hashes: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndar
     keep[1:] = out[1:] != out[:-1]
     keep[bounds[:-1][runs > 0]] = True
     return out[keep], np.concatenate(([0], np.cumsum(keep)))[bounds]
+
+
+def members(values: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
+    """Indexes of the values that are in the sorted, non-empty vocabulary."""
+    marked = np.zeros(1 << 16, bool)
+    marked[(vocabulary >> np.uint64(48)).astype(np.int64)] = True
+    maybe = np.flatnonzero(marked[(values >> np.uint64(48)).astype(np.int64)])
+    at = np.minimum(np.searchsorted(vocabulary, values[maybe]), len(vocabulary) - 1)
+    return maybe[vocabulary[at] == values[maybe]]
