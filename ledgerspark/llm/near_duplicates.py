@@ -34,7 +34,7 @@ WIDTH = 5
 BANDS = 60
 BAND_VALUES = 6
 BLOCK_DOCUMENTS = 1024
-BLOCK_SHINGLES = 2_000_000
+BLOCK_SHINGLES = 500_000
 
 _PERMUTATIONS = np.random.default_rng(7).integers(0, 2**63, BANDS * BAND_VALUES // 2, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 

@@ -15,8 +15,8 @@ import numpy as np
 
 from ledgerspark.llm.words import Spans
 
-SLOT_BITS = 22
-MOST_PIECES = 2_000_000
+SLOT_BITS = 21
+MOST_PIECES = 1_000_000
 
 _PROBES = np.random.default_rng(3).integers(0, 2**63, 8, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _FIRST = np.uint64(0x5851F42D4C957F2D)

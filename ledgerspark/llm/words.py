@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 19
 SPACES = np.array([b == 32 or 9 <= b <= 13 for b in range(256)])
 NON_ALPHANUMERIC = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
@@ -87,11 +87,11 @@ def text_chunks(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[i
     texts = batch.column(batch.schema.get_field_index(column))
     if texts.null_count:
         texts = texts.fill_null("")
-    texts = texts.cast(pa.large_string())
     if not len(texts):
         return
     _, offsets, data = texts.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    width = np.int64 if pa.types.is_large_string(texts.type) else np.int32
+    offsets = np.frombuffer(offsets, width)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
     data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.empty(0, np.uint8)
     row = 0
     while row < len(texts):
