@@ -20,9 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.rows import without
+from ledgerspark.llm.rows import prepare, without
 from ledgerspark.llm.words import NON_ALPHANUMERIC, Words, members, text_chunks
-from ledgerspark.session import ensure_checkpoint_dir, ship_package
 
 WINDOW = 10
 INDEX_WORDS = 2_000_000
@@ -45,8 +44,7 @@ def benchmark_overlap(
     doc_id each get their own result, unless the benchmark needs several slices:
     then they share the spans found in any of them.
     """
-    ship_package(documents.sparkSession)
-    ensure_checkpoint_dir(documents.sparkSession)
+    prepare(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     items = benchmark.select(
         F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), F.col("text").cast("string").alias("text")

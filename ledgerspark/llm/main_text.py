@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.session import ship_package
+from ledgerspark.llm.rows import prepare
+
 
 # Elements without an end tag.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -60,7 +61,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     Blocks of the article are joined by one line feed, white space inside a block is one
     space. A page that is null, empty or has no article text gives an empty string.
     """
-    ship_package(pages.sparkSession)
+    prepare(pages.sparkSession)
     wanted = pages.select("page_id", "url", F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"))
     kinds = dict(wanted.dtypes)
     found = wanted.mapInArrow(_extract, f"page_id {kinds['page_id']}, url {kinds['url']}, text string")

@@ -20,8 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.rows import sized
-from ledgerspark.session import ensure_checkpoint_dir, ship_package
+from ledgerspark.llm.rows import prepare, sized
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -84,8 +83,7 @@ def mix_sources(
     has no words and none are taken. Rows that repeat a doc_id are taken one by one.
     """
     spark = documents.sparkSession
-    ship_package(spark)
-    ensure_checkpoint_dir(spark)
+    prepare(spark)
     rows = documents.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.col("source").cast("string").alias("source"),

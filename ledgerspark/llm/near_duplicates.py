@@ -26,9 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.components import components
-from ledgerspark.llm.rows import sized, without
+from ledgerspark.llm.rows import prepare, sized, without
 from ledgerspark.llm.words import SPACES, Words, mix, shingles, text_chunks
-from ledgerspark.session import ensure_checkpoint_dir, ship_package
 
 WIDTH = 5
 BANDS = 60
@@ -48,8 +47,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     repeat an id count as one document holding the links of each.
     """
     spark = documents.sparkSession
-    ship_package(spark)
-    ensure_checkpoint_dir(spark)
+    prepare(spark)
     texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     sketch = texts.mapInArrow(
         _sketches, "doc_id long, n_shingles long, low long, high long, bands array<long>"

@@ -23,7 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerspark.session import ensure_checkpoint_dir, ship_package
+from ledgerspark.llm.rows import prepare
+
 
 MOST_PIVOTS = 256
 CELL_ROWS = 4096
@@ -43,8 +44,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, scale: in
     one by one, except for the query of that id.
     """
     spark = vectors.sparkSession
-    ship_package(spark)
-    ensure_checkpoint_dir(spark)
+    prepare(spark)
     numbers = F.col("embedding").cast("array<double>")
     finite = F.forall(numbers, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & (F.size("embedding") > 0) & finite)

@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.labels import labelled_sample
+from ledgerspark.llm.rows import prepare
 from ledgerspark.llm.words import SPACES, Words, text_chunks
-from ledgerspark.session import ship_package
 
 SAMPLE_ROWS = 6000
 BUCKETS = 1 << 18
@@ -43,7 +43,7 @@ def quality_scores(documents: DataFrame, labels: DataFrame, held_out: Column, sa
     text counts as empty. At most `sample_rows` labelled documents are used; without
     both kinds of labels every score is the share of good ones, or 0.5.
     """
-    ship_package(documents.sparkSession)
+    prepare(documents.sparkSession)
     sample = labelled_sample(documents, labels, "quality", sample_rows, ~held_out).select("doc_id", "text", "label")
     model = fit(sample.mapInArrow(_features, "doc_id long, label int, features array<int>").toArrow())
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))

@@ -2,12 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.session import ensure_checkpoint_dir
+from ledgerspark.session import ensure_checkpoint_dir, ship_package
 
 BROADCAST_ROWS = 1_000_000
+BATCH_ROWS = 1000
+
+
+def prepare(spark: SparkSession) -> None:
+    """Make Python code usable on executors and hand it whole texts in small batches.
+
+    Spark's default batch of 10,000 rows is made for numbers; of texts it holds tens of
+    megabytes, several times over in each task. A smaller setting of the session stays.
+    """
+    ship_package(spark)
+    ensure_checkpoint_dir(spark)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
+        spark.conf.set(setting, str(BATCH_ROWS))
 
 
 def sized(small: DataFrame) -> DataFrame:

@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.pieces import PieceCache
+from ledgerspark.llm.rows import prepare
 from ledgerspark.llm.words import text_chunks
-from ledgerspark.session import ship_package
 
 SPACE = "▁"
 _counters: dict[int, Counter] = {}
@@ -33,7 +33,7 @@ def token_counts(documents: DataFrame, model: bytes, limit: int = 4096) -> DataF
     `model` is the content of a sentencepiece BPE model with byte fallback. No begin
     or end tokens are counted. A null or empty text has no bytes and no tokens.
     """
-    ship_package(documents.sparkSession)
+    prepare(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     counted = texts.mapInArrow(partial(_count, model=model), "doc_id long, n_bytes long, n_tokens long")
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)

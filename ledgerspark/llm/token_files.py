@@ -27,8 +27,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.pieces import PieceCache, join_ranges
+from ledgerspark.llm.rows import prepare
 from ledgerspark.llm.words import text_chunks
-from ledgerspark.session import ship_package
 
 BLOCK_IDS = 1 << 20
 
@@ -49,7 +49,7 @@ def write_token_files(documents: DataFrame, tokenizer: bytes, end_id: int, path:
     text counts as empty and gives the end id alone. Rows without a doc_id come
     first; rows that repeat one lie together, ordered by their texts.
     """
-    ship_package(documents.sparkSession)
+    prepare(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     ordered.mapInArrow(partial(_encode, tokenizer=tokenizer, end_id=end_id), _BLOCK).write.parquet(path)
@@ -57,7 +57,7 @@ def write_token_files(documents: DataFrame, tokenizer: bytes, end_id: int, path:
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Per document of the files: doc_id, start (ids before it), n_tokens, ids_crc32, ids."""
-    ship_package(spark)
+    prepare(spark)
     blocks = spark.read.schema(_BLOCK).parquet(path)
     total = F.aggregate("lengths", F.lit(0).cast("long"), lambda a, x: a + x)
     parts = blocks.groupBy("part").agg(F.sum(total).alias("n"))  # a row for each written part

@@ -21,11 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.labels import labelled_sample
-from ledgerspark.llm.rows import without
+from ledgerspark.llm.rows import prepare, without
 from ledgerspark.llm.words import NON_ALPHANUMERIC, Words, members, shingles, text_chunks
-from ledgerspark.session import ship_package
 
-SAMPLE_ROWS = 6000
+SAMPLE_ROWS = 4000
 GRADES = 4
 MOST_FEATURES = 4096
 LEAST_Z = 5.0
@@ -46,7 +45,7 @@ def toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
     Without both toxic and other labels nothing can be learned: severity is then 0.
     The model is fitted on at most `sample_rows` labelled documents.
     """
-    ship_package(documents.sparkSession)
+    prepare(documents.sparkSession)
     sample = labelled_sample(documents, labels, "toxic", sample_rows).select("doc_id", "text", "label")
     model = fit(sample.mapInArrow(_features, "label int, copies array<long>, features array<long>").toArrow())
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
