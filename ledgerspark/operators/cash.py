@@ -112,7 +112,7 @@ def cash_monthly_by_category(cash: DataFrame) -> DataFrame:
 def cash_report_rows(cash: DataFrame) -> DataFrame:
     """The exported ledger detail with its column titles, newest first."""
     return cash.select(
-        F.col("record_date").cast("string").alias("Tanggal"),
+        F.date_format("record_date", DAY_FIRST).alias("Tanggal"),
         F.when(F.col("type") == "debit", F.lit(DEBIT_LABEL)).otherwise(F.lit(KREDIT_LABEL)).alias("Jenis Transaksi"),
         F.col("description").alias("Keterangan"),
         F.col("category").alias("Kategori"),
@@ -131,7 +131,6 @@ def cash_report(cash: DataFrame) -> DataFrame:
     """The full export: every entry, then a blank row and the summary footer.
 
     Labels sit in Tanggal and totals in Jumlah; the other footer cells are ''.
-    ``section`` orders the detail (0) before the footer rows (1-5).
     """
     detail = cash_report_rows(cash)
     s = cash_summary(cash)
@@ -156,4 +155,4 @@ def cash_report(cash: DataFrame) -> DataFrame:
         F.lit(None).cast("bigint").alias("_id"),
     )
     both = detail.unionByName(footer)
-    return both.orderBy(F.col("section"), F.col("_d").desc(), F.col("_id").desc()).drop("_d", "_id")
+    return both.orderBy(F.col("section"), F.col("_d").desc(), F.col("_id").desc()).drop("section", "_d", "_id")

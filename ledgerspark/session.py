@@ -39,12 +39,17 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "ledge
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; set one only when none is configured."""
+    """The session's checkpoint folder; a local session without one gets a temporary folder.
+
+    On a cluster executors share no temporary folder, so there the setting is required.
+    """
     current = spark.conf.get("spark.checkpoint.dir", None)
     jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
     if jdir.isDefined():
         return jdir.get()
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="ledgerspark-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
     spark.sparkContext.setCheckpointDir(current)
@@ -57,7 +62,7 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(base, f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -70,7 +75,7 @@ def ship_package(spark: SparkSession) -> None:
     import shutil
 
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     staging = tempfile.mkdtemp(prefix="ledgerspark-pkg-")
@@ -78,4 +83,4 @@ def ship_package(spark: SparkSession) -> None:
         os.path.join(staging, "ledgerspark"), "zip", root_dir=os.path.dirname(package_dir), base_dir="ledgerspark"
     )
     sc.addPyFile(archive)
-    _SHIPPED.add(id(sc))
+    _SHIPPED.add(sc.applicationId)

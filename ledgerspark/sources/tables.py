@@ -6,8 +6,6 @@ are lazy: Catalyst prunes columns and pushes filters into the scan.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 # The business tables and the raw inputs this library reads.
@@ -38,17 +36,21 @@ SCHEMAS = {
 }
 
 
-def table_path(root: str, name: str) -> str:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, on any store that Spark reads."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
+def table_path(spark: SparkSession, root: str, name: str) -> str:
     """Location of table ``name`` under ``root``: ``<root>/<name>.parquet`` or ``<root>/<name>``."""
-    single = os.path.join(root, f"{name}.parquet")
-    if "://" in root or os.path.exists(single):
-        return single
-    return os.path.join(root, name)
+    base = root.rstrip("/")
+    return f"{base}/{name}.parquet" if path_exists(spark, f"{base}/{name}.parquet") else f"{base}/{name}"
 
 
 def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(spark, root, name))
 
 
 class Tables:

@@ -1,13 +1,12 @@
 """Order intake as a stream: requests in, priced sale lines out, exactly once.
 
-Repeated deliveries are identical rows with one request id; they are dropped
-by a streaming deduplication whose state is bounded by an event-time
-watermark on ``received_at`` (requests arrive at most hours out of order, so
-the default delay of seven days keeps every copy in reach). Each micro-batch
-is then priced with the batch order-entry rules, which need nothing beyond
-the request itself and the catalog and buyer tables. Lines and rejects of
-batch n are written to ``batch=n`` folders, so replaying a batch after a
-restart rewrites the same files, and the checkpoint records which input
+Repeated deliveries are identical rows with one request id. Each micro-batch
+skips the ids that earlier batches have recorded, however old a request is,
+and records its own, also those of requests without any line. What is left is
+priced with the batch order-entry rules, which need nothing beyond the request
+itself and the catalog and buyer tables. Everything that batch n writes goes to
+``batch=n`` folders and its own record is not consulted, so replaying a batch
+after a restart rewrites the same files, and the checkpoint records which input
 files were consumed.
 """
 
@@ -18,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerspark.operators import orders
+from ledgerspark.sources.tables import path_exists
 from ledgerspark.streaming.sources import stream_table
 
-DEFAULT_DELAY = "7 days"
 LINE_COLUMNS = ["channel", "request_id", "pos", "book_id", "quantity", "shipping_cost", "total_price"]
 LINE_SCHEMA = (
     "channel string, request_id bigint, pos int, book_id bigint, quantity int, shipping_cost decimal(10,2), "
@@ -45,27 +44,29 @@ def price_batch(requests: DataFrame, books: DataFrame, buyers: DataFrame) -> tup
 
 
 def start_order_intake(spark: SparkSession, requests_root: str, books: DataFrame, buyers: DataFrame, output: str,
-                       checkpoint: str, available_now: bool = True, delay: str = DEFAULT_DELAY,
+                       checkpoint: str, available_now: bool = True,
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the intake stream; lines go to ``output``/offline and ``output``/online."""
     stream = stream_table(spark, requests_root, "order_requests", max_files_per_trigger)
-    # Watermarks need a zoned timestamp; the wall-clock arrival time is read as UTC.
-    timed = stream.withColumn("_event_time", F.col("received_at").cast("timestamp_ltz"))
-    distinct = timed.withWatermark("_event_time", delay).dropDuplicatesWithinWatermark(["request_id"]).drop("_event_time")
     base = output.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # The batch feeds three outputs; keep it so the source is read once.
+        batch = batch.dropDuplicates(["request_id"])
+        if path_exists(spark, f"{base}/requests"):
+            seen = spark.read.schema("request_id bigint, batch bigint").parquet(f"{base}/requests").where(F.col("batch") < batch_id)
+            batch = batch.join(seen.select("request_id"), "request_id", "left_anti")
+        # The batch feeds four outputs; keep it so the source is read once.
         batch.persist()
         try:
             off, on, rejected = price_batch(batch, books, buyers)
             off.write.mode("overwrite").parquet(f"{base}/offline/batch={batch_id}")
             on.write.mode("overwrite").parquet(f"{base}/online/batch={batch_id}")
             rejected.write.mode("overwrite").parquet(f"{base}/rejected/batch={batch_id}")
+            batch.select("request_id").write.mode("overwrite").parquet(f"{base}/requests/batch={batch_id}")
         finally:
             batch.unpersist()
 
-    writer = distinct.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write).queryName("order_intake")
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write).queryName("order_intake")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerspark.sources.tables import SCHEMAS
+from ledgerspark.sources.tables import SCHEMAS, table_path
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -19,8 +17,7 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    single = os.path.join(root, f"{name}.parquet")
-    if os.path.isfile(single):
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(spark, root, name))
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isFile():
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
-    folder = single if os.path.isdir(single) else os.path.join(root, name)
-    return reader.parquet(folder)
+    return reader.parquet(path.toString())

@@ -9,13 +9,13 @@ import os
 
 import duckdb
 
-from ledgerspark.sources.tables import SCHEMAS, table_path
+from ledgerspark.sources.tables import SCHEMAS
 
 
 def duckdb_rows(root: str, sql: str):
     con = duckdb.connect()
     for name in SCHEMAS:
-        path = table_path(root, name)
+        path = os.path.join(root, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     rows = con.execute(sql).fetchall()

@@ -15,7 +15,6 @@ import duckdb
 import pytest
 
 from ledgerspark.plans import maintenance
-from ledgerspark.sources.tables import table_path
 
 NUMBER = re.compile(r"^[+-]?[0-9]+(\.[0-9]+)?$")
 INTEGER = re.compile(r"^[+-]?[0-9]+$")
@@ -62,7 +61,7 @@ def iso(v):
 
 def load(root, name):
     con = duckdb.connect()
-    cur = con.execute(f"SELECT * FROM read_parquet('{table_path(root, name)}')")
+    cur = con.execute(f"SELECT * FROM read_parquet('{root}/{name}.parquet')")
     cols = [d[0] for d in cur.description]
     rows = [dict(zip(cols, r)) for r in cur.fetchall()]
     con.close()

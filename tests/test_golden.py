@@ -86,6 +86,8 @@ def test_ledger_order_and_report_footer(t):
     assert [r.id for r in cash.cash_ledger(t["cash"]).collect()] == [3, 2, 1]
     report = cash.cash_report(t["cash"]).collect()
     assert len(report) == 8
+    assert report[0].__fields__ == ["Tanggal", "Jenis Transaksi", "Keterangan", "Kategori", "Jumlah"]
+    assert [r["Tanggal"] for r in report[:3]] == ["02-08-2025", "01-08-2025", "01-08-2025"]
     assert [r["Tanggal"] for r in report[3:]] == ["", "RINGKASAN", "Total Debit", "Total Kredit", "Saldo Akhir"]
     assert report[7]["Jumlah"] == D("-20000.00") and report[4]["Jumlah"] is None
 
