@@ -76,30 +76,31 @@ def reporting_period_columns(day: Column) -> list[Column]:
     ]
 
 
-def parse_transfer_date(c: Column | str) -> Column:
+def parse_transfer_date(c: Column | str, day_first: bool = False) -> Column:
     """Read a typed date: ISO (time allowed), else month first, else day first.
 
     Day-first layouts are tried only when the first number exceeds 12, so an
-    ambiguous '03-08-2025' is 8 March.
+    ambiguous '03-08-2025' is 8 March. With ``day_first`` the two swap roles and
+    it is 3 August.
     """
     s = strip_ws(c)
     iso = F.when(
         s.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([ T].*)?$"),
         F.try_to_date(F.regexp_extract(s, r"^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})", 1), "yyyy-M-d"),
     )
-    month_first = F.coalesce(
-        F.when(s.rlike(r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$"), F.try_to_date(s, "M-d-yyyy")),
-        F.when(s.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"), F.try_to_date(s, "M/d/yyyy")),
-    )
-    first_number = F.regexp_extract(s, r"^([0-9]{1,2})[-/]", 1)
-    day_first = F.when(
-        first_number.try_cast("int") > 12,
-        F.coalesce(
-            F.when(s.rlike(r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$"), F.try_to_date(s, "d-M-yyyy")),
-            F.when(s.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"), F.try_to_date(s, "d/M/yyyy")),
-        ),
-    )
-    return F.coalesce(iso, month_first, day_first)
+
+    def read(first: str, second: str) -> Column:
+        return F.coalesce(
+            *(
+                F.when(s.rlike(f"^[0-9]{{1,2}}{mark}[0-9]{{1,2}}{mark}[0-9]{{4}}$"), F.try_to_date(s, f"{first}{mark}{second}{mark}yyyy"))
+                for mark in "-/"
+            )
+        )
+
+    preferred, other = (read("d", "M"), read("M", "d")) if day_first else (read("M", "d"), read("d", "M"))
+    month_place = 2 if day_first else 1
+    no_month = F.regexp_extract(s, r"^([0-9]{1,2})[-/]([0-9]{1,2})[-/]", month_place).try_cast("int") > 12
+    return F.coalesce(iso, preferred, F.when(no_month, other))
 
 
 def parse_iso_date(c: Column | str) -> Column:

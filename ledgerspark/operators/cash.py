@@ -109,6 +109,33 @@ def cash_monthly_by_category(cash: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("entries"), F.sum("amount").cast(SUM_MONEY).alias("total"))
 
 
+SALES_CATEGORY = "Penjualan"
+
+
+def cash_sales_reconciliation(cash: DataFrame, offline: DataFrame, online: DataFrame) -> DataFrame:
+    """Sales income in the ledger beside paid sales of both channels, per month.
+
+    A NULL payment status counts as paid, and shipped sales count in the month of
+    their transfer. Each table is summed per month before the three meet.
+    """
+
+    def monthly(rows: DataFrame, day: str, amount: str, name: str) -> DataFrame:
+        counted = rows.where(F.col(day).isNotNull()).groupBy(F.trunc(day, "MM").alias("month"))
+        return counted.agg(F.sum(amount).cast(SUM_MONEY).alias(name))
+
+    income = cash.where((F.col("type") == "debit") & (F.col("category") == SALES_CATEGORY))
+    paid = offline.where(F.coalesce("payment_status", F.lit("Lunas")) == "Lunas")
+    parts = (
+        monthly(income, "record_date", "amount", "ledger")
+        .join(monthly(paid, "sale_date", "total_price", "offline_paid"), "month", "full_outer")
+        .join(monthly(online, "transfer_date", "total_price", "online_paid"), "month", "full_outer")
+    )
+    sums = ["ledger", "offline_paid", "online_paid"]
+    filled = parts.select("month", *(F.coalesce(c, F.lit(0)).cast(SUM_MONEY).alias(c) for c in sums))
+    gap = F.col("ledger") - F.col("offline_paid") - F.col("online_paid")
+    return filled.withColumn("difference", gap.cast("decimal(22,2)"))
+
+
 def cash_report_rows(cash: DataFrame) -> DataFrame:
     """The exported ledger detail with its column titles, newest first."""
     return cash.select(

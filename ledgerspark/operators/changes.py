@@ -34,8 +34,6 @@ from ledgerspark.session import ensure_checkpoint_dir
 PAYMENT_STATUSES = ("Lunas", "Belum Lunas")
 CASH_TYPES = ("debit", "kredit")
 BOOK_LINKS = ("link_ig", "link_wa", "link_shopee", "link_tiktok")
-# Largest ordinal used for "never": later than any change.
-_NEVER = 2**62
 
 
 def change_log(changes: DataFrame, target: str) -> DataFrame:
@@ -147,7 +145,9 @@ def _evaluate(base, log, top, values, guard, conflicts, unique_name) -> DataFram
         "change_id", (F.col("_top") + F.col("_k")).alias("_new_id")
     )
     events = marked.join(new_ids, "change_id", "left").withColumn("id", F.coalesce("_new_id", "ref"))
-    created = base.select("id", F.lit(0).cast("bigint").alias("created_o")).unionByName(
+    # Of the table only the ids that the batch names take part.
+    named = base.select("id").join(log.select(F.col("ref").alias("id")).distinct(), "id", "left_semi")
+    created = named.withColumn("created_o", F.lit(0).cast("bigint")).unionByName(
         events.where(F.col("_new_id").isNotNull()).select("id", F.col("o").alias("created_o"))
     )
     ev = events.join(created, "id", "left").join(guard, "id", "left")
@@ -189,17 +189,31 @@ def _evaluate(base, log, top, values, guard, conflicts, unique_name) -> DataFram
     kills = ev.where(F.col("_kill").isNotNull()).select("id", "_kill").distinct()
     w = Window.partitionBy("id").orderBy("start")
     intervals = name_events.join(kills, "id", "left").select(
-        F.col("id").alias("holder"),
-        "key",
-        "start",
-        F.coalesce(F.lead("start").over(w), F.col("_kill"), F.lit(_NEVER)).alias("end"),
-    ).checkpoint()
-    hits = candidates.join(intervals, "key").where(
-        (F.col("holder") != F.col("id")) & (F.col("start") < F.col("o")) & (F.col("o") < F.col("end"))
-    ).select("change_id").distinct().withColumn("conflict", F.lit(True))
+        "id", "key", "start", F.coalesce(F.lead("start").over(w), F.col("_kill")).alias("end")
+    )
+    hits = _held_by_others(candidates, intervals).withColumn("conflict", F.lit(True))
     return ev.join(hits, "change_id", "left").withColumn("conflict", F.coalesce("conflict", F.lit(False)))
 
 
+def _held_by_others(candidates: DataFrame, intervals: DataFrame) -> DataFrame:
+    """change_id of each candidate (change_id, id, o, key) whose name another record holds at ``o``.
+
+    One sweep per name instead of a join on it: with the ends (-1), requests (0) and
+    starts (+1) of a name in order, a running sum tells how many records hold it at a
+    request, and the same sum over the record's own intervals is taken off. Many
+    requests for one name cost their sorting, not their pairs.
+    """
+    def marks(rows: DataFrame, at: str, phase: int) -> DataFrame:
+        change = F.col("change_id") if phase == 0 else F.lit(None).cast("bigint")
+        return rows.select("key", "id", F.col(at).alias("at"), F.lit(phase).alias("phase"), change.alias("change_id"))
+
+    ended = marks(intervals.where(F.col("end").isNotNull()), "end", -1)
+    line = ended.unionByName(marks(candidates, "o", 0)).unionByName(marks(intervals, "start", 1))
+    upto = [Window.partitionBy(*who).orderBy("at", "phase").rowsBetween(Window.unboundedPreceding, Window.currentRow) for who in (["key"], ["key", "id"])]
+    held = line.select("change_id", F.sum("phase").over(upto[0]).alias("by_all"), F.sum("phase").over(upto[1]).alias("by_itself"))
+    return held.where("change_id is not null and by_all > by_itself").select("change_id")
+
+
 # Per-table rules
 
 

@@ -100,6 +100,19 @@ def parse_workbook_dates(rows: DataFrame) -> DataFrame:
     )
 
 
+def swapped_transfer_dates(rows: DataFrame) -> DataFrame:
+    """Transfer dates that can be read both ways, with the import's reading and the day-first one."""
+    raw = field("Tanggal Transfer")
+    parts = [F.regexp_extract(raw, r"^([0-9]{2})[-/]([0-9]{2})[-/]", place).try_cast("int") for place in (1, 2)]
+    both = raw.rlike(r"^[0-9]{2}([-/])[0-9]{2}\1[0-9]{4}$") & parts[0].between(1, 12) & parts[1].between(1, 12)
+    return _kind(rows, "online_sales").where(both & (parts[0] != parts[1])).select(
+        *KEY,
+        raw.alias("raw"),
+        parse_transfer_date(raw).alias("imported"),
+        parse_transfer_date(raw, day_first=True).alias("day_first"),
+    )
+
+
 def latest_row_per_name(rows: DataFrame) -> DataFrame:
     """Per (sheet kind, name): first spelling, last row and row count."""
     named = _kind(rows, "books", "buyers").where(filled("Nama")).select(
@@ -283,6 +296,16 @@ def import_buyers_outcomes(buyers: DataFrame, rows: DataFrame) -> DataFrame:
     return out.replace("dropped", "skipped", subset=["outcome"])
 
 
+def master_import_rejects(rows: DataFrame) -> DataFrame:
+    """Catalog and buyer workbook rows an import skips, with the reason."""
+    books = _book_rows(rows).select(*KEY, F.lit("books").alias("sheet_kind"), "name", "valid")
+    buyers = _buyer_rows(rows).select(*KEY, F.lit("buyers").alias("sheet_kind"), "name", "valid")
+    no_name = F.coalesce("name", F.lit("")) == ""
+    return books.unionByName(buyers).where(~F.col("valid")).select(
+        *KEY, "sheet_kind", F.when(no_name, "Nama kosong").otherwise("Harga tidak valid").alias("reason")
+    )
+
+
 def master_import_outcomes(rows: DataFrame, books: DataFrame, buyers: DataFrame) -> DataFrame:
     """Per catalog or buyer file: rows imported as new, updated and dropped."""
     both = import_books_outcomes(books, rows).unionByName(

@@ -72,7 +72,7 @@ def allocate_shipping(requests: DataFrame) -> DataFrame:
     )
 
 
-def _new_ids(lines: DataFrame, existing: DataFrame) -> DataFrame:
+def with_sale_ids(lines: DataFrame, existing: DataFrame) -> DataFrame:
     """Ids above the table's largest, rising in (received_at, request_id, pos) order."""
     top = existing.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"))
     positioned = with_position(lines, [F.col("received_at"), F.col("request_id"), F.col("pos")], name="_n")
@@ -139,7 +139,7 @@ def price_offline_orders(requests: DataFrame, books: DataFrame, buyers: DataFram
 def offline_order_entry(requests: DataFrame, books: DataFrame, buyers: DataFrame, sales: DataFrame) -> DataFrame:
     """Accepted in-store order lines with new sale ids."""
     accepted, _ = price_offline_orders(requests, books, buyers)
-    return _new_ids(accepted, sales).select(
+    return with_sale_ids(accepted, sales).select(
         "request_id", "pos", "id", "buyer_id", "book_id", "quantity", "total_price", "payment_status", "sale_date"
     )
 
@@ -202,7 +202,7 @@ def price_online_orders(requests: DataFrame, books: DataFrame) -> tuple[DataFram
 def online_order_entry(requests: DataFrame, books: DataFrame, sales: DataFrame) -> DataFrame:
     """Accepted shipped order lines with new sale ids."""
     accepted, _ = price_online_orders(requests, books)
-    return _new_ids(accepted, sales).select(
+    return with_sale_ids(accepted, sales).select(
         "request_id", "pos", "id", "buyer_name", "buyer_address", "book_id", "quantity",
         "shipping_cost", "total_price", "transfer_date", "sale_date",
     )
@@ -243,23 +243,12 @@ def books_bought_together(requests: DataFrame, books: DataFrame) -> DataFrame:
     """Distinct requests holding each unordered pair of different known books.
 
     A request's pairs come from its own item array (bounded by the body), so
-    no join or group ever enumerates pairs across requests.
+    no join or group ever enumerates pairs across requests. Each book meets only
+    the ones after it, so no row holds all pairs of a basket.
     """
     lines = parse_order_requests(requests).where(F.col("book_id").isNotNull())
     known = lines.join(books.select(F.col("id").alias("book_id")), "book_id", "left_semi")
     sets = known.groupBy("request_id").agg(F.array_sort(F.collect_set("book_id")).alias("ids"))
-    pairs = sets.where(F.size("ids") > 1).select(
-        F.explode(
-            F.flatten(
-                F.transform(
-                    "ids",
-                    lambda a, i: F.transform(
-                        F.slice("ids", i + 2, F.size("ids")), lambda b: F.struct(a.alias("book_a"), b.alias("book_b"))
-                    ),
-                )
-            )
-        ).alias("p")
-    )
-    return pairs.groupBy(F.col("p.book_a").alias("book_a"), F.col("p.book_b").alias("book_b")).agg(
-        F.count(F.lit(1)).alias("orders")
-    )
+    firsts = sets.select("ids", F.posexplode("ids").alias("at", "book_a"))
+    pairs = firsts.select("book_a", F.explode(F.slice("ids", F.col("at") + 2, F.size("ids"))).alias("book_b"))
+    return pairs.groupBy("book_a", "book_b").agg(F.count(F.lit(1)).alias("orders"))

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from ledgerspark.functions.dates import DAY_FIRST, DAY_FIRST_MINUTES, ISO_DATE, filter_day_range
 from ledgerspark.functions.money import format_amount, format_rupiah
 from ledgerspark.functions.dates import as_date
-from ledgerspark.functions.ranking import with_rank
-from ledgerspark.functions.text import ci_ai
+from ledgerspark.functions.ranking import with_position, with_rank
+from ledgerspark.functions.text import ci_ai, strip_ws
 from ledgerspark.operators.cash import requested_ids
 from ledgerspark.operators.catalog import is_available_ci
 
@@ -30,6 +30,10 @@ def _status_matches(status: str | None):
 
 def offline_sales_history(sales: DataFrame, buyers: DataFrame, books: DataFrame, status=None, start=None, end=None) -> DataFrame:
     """In-store sales with buyer and book names, newest entry first; no limit."""
+    return _offline_history(sales, buyers, books, status, start, end).orderBy(F.col("id").desc())
+
+
+def _offline_history(sales: DataFrame, buyers: DataFrame, books: DataFrame, status=None, start=None, end=None) -> DataFrame:
     rows = filter_day_range(sales, "sale_date", start, end)
     cond = _status_matches(status)
     if cond is not None:
@@ -49,12 +53,15 @@ def offline_sales_history(sales: DataFrame, buyers: DataFrame, books: DataFrame,
             "payment_status",
             F.date_format("sale_date", DAY_FIRST_MINUTES).alias("sale_date_formatted"),
         )
-        .orderBy(F.col("id").desc())
     )
 
 
 def online_sales_history(sales: DataFrame, books: DataFrame, start=None, end=None) -> DataFrame:
     """Shipped sales with book names, filtered on the transfer date, newest entry first."""
+    return _online_history(sales, books, start, end).orderBy(F.col("id").desc())
+
+
+def _online_history(sales: DataFrame, books: DataFrame, start=None, end=None) -> DataFrame:
     rows = filter_day_range(sales, "transfer_date", start, end)
     k = books.select(F.col("id").alias("book_id"), F.col("name").alias("book_name"))
     return (
@@ -70,7 +77,6 @@ def online_sales_history(sales: DataFrame, books: DataFrame, start=None, end=Non
             F.date_format("sale_date", DAY_FIRST_MINUTES).alias("sale_date_formatted"),
             F.date_format("transfer_date", DAY_FIRST).alias("transfer_date_formatted"),
         )
-        .orderBy(F.col("id").desc())
     )
 
 
@@ -122,6 +128,26 @@ def display_labels(sales: DataFrame, buyers: DataFrame) -> DataFrame:
     )
 
 
+def admin_list_labels(books: DataFrame, online: DataFrame, cash: DataFrame) -> DataFrame:
+    """Labels that the catalog, shipped-sales and cash screens show: (table, id, field, label)."""
+
+    def labelled(rows: DataFrame, table: str, labels: dict) -> DataFrame:
+        pairs = F.array(*(F.struct(F.lit(name).alias("field"), label.alias("label")) for name, label in labels.items()))
+        return rows.select(F.lit(table).alias("table"), "id", F.inline(pairs))
+
+    availability = F.when(F.col("availability") == "Tersedia", "Tersedia").otherwise("Habis")
+    quantity = F.when(F.col("quantity") != 0, F.col("quantity")).otherwise(1).cast("string")
+    transfer = F.coalesce(F.date_format("transfer_date", DAY_FIRST), F.lit("-"))
+    entry = F.when(F.col("type") == "debit", "Debit").otherwise("Kredit")
+    category = F.coalesce(F.nullif("category", F.lit("")), F.lit("-"))
+    shown = online.join(books.select(F.col("id").alias("book_id")), "book_id", "left_semi")
+    return (
+        labelled(books, "books", {"availability": availability})
+        .unionByName(labelled(shown, "online_sales", {"transfer_date": transfer, "quantity": quantity}))
+        .unionByName(labelled(cash, "cash_records", {"type": entry, "category": category}))
+    )
+
+
 def format_money_columns(offline: DataFrame, online: DataFrame) -> DataFrame:
     """Every line's total as truncated dotted rupiah and as the 'Rp' display form."""
 
@@ -153,6 +179,87 @@ def price_drift_report(offline: DataFrame, online: DataFrame, books: DataFrame)
     )
 
 
+def book_price_history(offline: DataFrame, online: DataFrame) -> DataFrame:
+    """Runs of equal unit price per book, from its sale lines in order of sale.
+
+    Every line gets its place in one order over all books, spread over the cluster; a
+    run starts where the line before has another book or price. So a best seller's
+    lines never meet in one task, as a window per book would have them do.
+    """
+    shipping = F.coalesce("shipping_cost", F.lit(0))
+    parts = [(offline, 0, F.col("total_price")), (online, 1, F.col("total_price") - shipping)]
+    lines = [
+        rows.where((F.col("quantity") > 0) & F.col("sale_date").isNotNull()).select(
+            "book_id", "sale_date", F.lit(channel).alias("channel"), "id",
+            F.round(goods / F.col("quantity"), 2).cast("decimal(10,2)").alias("unit_price"),
+        )
+        for rows, channel, goods in parts
+    ]
+    order = ["book_id", "sale_date", "channel", "id", "unit_price"]
+    placed = with_position(lines[0].unionByName(lines[1]), [F.col(c) for c in order], name="at")
+    before = placed.select((F.col("at") + 1).alias("at"), F.struct("book_id", "unit_price").alias("before"))
+    starts = placed.join(before, "at", "left").where(~F.struct("book_id", "unit_price").eqNullSafe(F.col("before")))
+    runs = with_position(starts.select("at", "book_id", "unit_price", "sale_date"), [F.col("at")], name="k")
+    after = runs.select(
+        (F.col("k") - 1).alias("k"), F.col("at").alias("next_at"), F.col("book_id").alias("next_book"), F.col("sale_date").alias("next_date")
+    )
+    first = runs.groupBy("book_id").agg(F.min("k").alias("first_k"))
+    end = placed.agg((F.max("at") + 1).alias("end"))
+    same = F.col("next_book").eqNullSafe(F.col("book_id"))
+    return (
+        runs.join(after, "k", "left")
+        .join(first.withColumnRenamed("book_id", "of_book"), F.col("book_id").eqNullSafe(F.col("of_book")))
+        .crossJoin(F.broadcast(end))
+        .select(
+            "book_id",
+            (F.col("k") - F.col("first_k") + 1).alias("run"),
+            "unit_price",
+            F.col("sale_date").alias("valid_from"),
+            F.when(same, F.col("next_date")).alias("valid_to"),
+            (F.coalesce("next_at", "end") - F.col("at")).alias("lines"),
+        )
+    )
+
+
+def sales_mart(offline: DataFrame, buyers: DataFrame, online: DataFrame, books: DataFrame) -> DataFrame:
+    """One row per sale line of either channel, with names, month and goods apart from shipping."""
+    buyer = buyers.select(F.col("id").alias("buyer_id"), F.col("name").alias("buyer_name"))
+    in_store = offline.join(buyer, "buyer_id", "left").select(
+        F.lit("offline").alias("channel"), "id", "sale_date", F.lit(None).cast("date").alias("transfer_date"), "book_id", "buyer_name",
+        "quantity", F.lit(0).cast("decimal(10,2)").alias("shipping"), "total_price", "payment_status",
+    )
+    shipped = online.select(
+        F.lit("online").alias("channel"), "id", "sale_date", "transfer_date", "book_id", "buyer_name", "quantity",
+        F.coalesce("shipping_cost", F.lit(0)).cast("decimal(10,2)").alias("shipping"), "total_price",
+        F.lit(None).cast("string").alias("payment_status"),
+    )
+    book = books.select(F.col("id").alias("book_id"), F.col("name").alias("book_name"))
+    return in_store.unionByName(shipped).join(book, "book_id", "left").select(
+        "channel", "id", F.trunc("sale_date", "MM").alias("month"), "sale_date", "transfer_date", "book_id", "book_name", "buyer_name",
+        "quantity", (F.col("total_price") - F.col("shipping")).cast("decimal(12,2)").alias("goods"), "shipping", "total_price", "payment_status",
+    )
+
+
+def online_buyer_retention(online: DataFrame) -> DataFrame:
+    """Buyers who buy again, by month of first purchase and months since.
+
+    Names count without surrounding white space and case; blank ones and the text
+    'nan' are no buyers.
+    """
+    name = F.lower(strip_ws("buyer_name"))
+    months = (
+        online.where(F.col("sale_date").isNotNull())
+        .select(name.alias("buyer"), F.trunc("sale_date", "MM").alias("month"))
+        .where(~F.col("buyer").isin("", "nan"))
+        .distinct()
+    )
+    firsts = months.groupBy("buyer").agg(F.min("month").alias("cohort"))
+    since = F.months_between("month", "cohort").cast("int")
+    counts = months.join(firsts, "buyer").groupBy("cohort", since.alias("months_since")).agg(F.count("*").alias("buyers"))
+    sizes = counts.where("months_since = 0").select("cohort", F.col("buyers").alias("cohort_size"))
+    return counts.join(sizes, "cohort").select("cohort", "months_since", "buyers", "cohort_size")
+
+
 def book_sales_ranking(books: DataFrame, offline: DataFrame, online: DataFrame) -> DataFrame:
     """Goods revenue and units per channel for every book with sales, ranked by revenue."""
     off = offline.groupBy("book_id").agg(
@@ -252,7 +359,7 @@ def sales_of_unavailable_books(books: DataFrame, offline: DataFrame, online: Dat
 def sales_history_json(offline: DataFrame, buyers: DataFrame, books: DataFrame, online: DataFrame) -> DataFrame:
     """Both histories as one JSON object per line, NULL fields kept, money as two-decimal text."""
     opts = {"ignoreNullFields": "false"}
-    off = offline_sales_history(offline, buyers, books)
+    off = _offline_history(offline, buyers, books)
     off_json = off.select(
         F.lit("offline").alias("channel"),
         "id",
@@ -265,7 +372,7 @@ def sales_history_json(offline: DataFrame, buyers: DataFrame, books: DataFrame,
             opts,
         ).alias("json"),
     )
-    on = online_sales_history(online, books)
+    on = _online_history(online, books)
     on_json = on.select(
         F.lit("online").alias("channel"),
         "id",

@@ -22,6 +22,10 @@ def parse_workbook_dates(spark: SparkSession, root: str) -> DataFrame:
     return imports.parse_workbook_dates(Tables(spark, root).workbook_rows)
 
 
+def swapped_transfer_dates(spark: SparkSession, root: str) -> DataFrame:
+    return imports.swapped_transfer_dates(Tables(spark, root).workbook_rows)
+
+
 def latest_row_per_name(spark: SparkSession, root: str) -> DataFrame:
     return imports.latest_row_per_name(Tables(spark, root).workbook_rows)
 

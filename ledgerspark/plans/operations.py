@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.operators import assets, quality, shipping
-from ledgerspark.sources.tables import BUSINESS_TABLES, Tables
+from ledgerspark.sources.snapshots import write_table
+from ledgerspark.sources.tables import BUSINESS_TABLES, Tables, scan_table
 
 # Terms typed into the destination picker.
 AREA_SEARCH_TERMS = ["sumber", "KOTA SEKAR", "ci", "", "kec", "tidak ada"]
@@ -56,4 +57,20 @@ def validate_business_tables(spark: SparkSession, root: str) -> DataFrame:
 
 def migrate_sale_timestamps(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return quality.migrate_sale_timestamps(t.offline_sales, t.online_sales, t.cash_records)
+    return quality.migrate_sale_timestamps({name: getattr(t, name) for name in quality.TIMES})
+
+
+def restore_local_timestamps(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return quality.restore_local_timestamps({name: getattr(t, name) for name in quality.TIMES})
+
+
+def write_converted_tables(spark: SparkSession, root: str, target: str, convert=quality.to_utc) -> None:
+    """Write the tables with their times converted (``to_utc`` or ``to_local``) under the new folder ``target``."""
+    for name in quality.TIMES:
+        write_table(quality.converted_snapshot(scan_table(spark, root, name), name, convert), f"{target}/{name}")
+
+
+def form_rule_violations(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return quality.form_rule_violations(t.offline_sales, t.online_sales, t.cash_records, t.quote_log, t.order_requests, t.books)

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.operators import cash, catalog, dashboard, sales
+from ledgerspark.session import work_dir
 from ledgerspark.sources.tables import Tables
 
 
@@ -199,3 +200,38 @@ def offline_sales_report(spark: SparkSession, root: str, status=None, start=None
 def online_sales_report(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
     t = Tables(spark, root)
     return sales.online_sales_report(t.online_sales, t.books, start, end)
+
+
+# History and reporting tables
+
+
+def admin_list_labels(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return sales.admin_list_labels(t.books, t.online_sales, t.cash_records)
+
+
+def book_price_history(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return sales.book_price_history(t.offline_sales, t.online_sales)
+
+
+def cash_sales_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return cash.cash_sales_reconciliation(t.cash_records, t.offline_sales, t.online_sales)
+
+
+def online_buyer_retention(spark: SparkSession, root: str) -> DataFrame:
+    return sales.online_buyer_retention(Tables(spark, root).online_sales)
+
+
+def sales_mart(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write the sales mart, a folder per month, to the new folder ``target`` and read it back.
+
+    Without a target it goes under the checkpoint folder. Rows meet by month before they
+    are written, so a month has few files; a large month is split over several tasks.
+    """
+    t = Tables(spark, root)
+    mart = sales.sales_mart(t.offline_sales, t.offline_buyers, t.online_sales, t.books)
+    path = target or work_dir(spark, "sales-mart")
+    mart.hint("rebalance", "month").write.partitionBy("month").parquet(path)
+    return spark.read.schema(mart.schema).parquet(path).select(mart.columns)

@@ -1,8 +1,8 @@
 """Look up a job of the library by its name."""
 
-from ledgerspark.plans import analytics, intake, maintenance, operations, orders, reports, streams
+from ledgerspark.plans import analytics, intake, maintenance, operations, orders, refresh, reports, streams
 
-MODULES = (reports, orders, intake, operations, maintenance, analytics, streams)
+MODULES = (reports, orders, intake, operations, maintenance, analytics, streams, refresh)
 
 
 def job(name: str):
