@@ -38,12 +38,9 @@ def approx_distinct_online_buyers(online: DataFrame, lg_k: int = HLL_LG_K) -> Da
     """
     buyer = F.lower(strip_ws("buyer_name"))
     rows = online.where(F.col("sale_date").isNotNull()).select(F.trunc("sale_date", "MM").alias("month"), buyer.alias("b"))
-    named = rows.where(~F.col("b").isin("", "nan"))
-    sketches = named.groupBy("month").agg(F.hll_sketch_agg("b", lg_k).alias("s"))
-    months = rows.select("month").distinct()
-    return months.join(sketches, "month", "left").select(
-        "month", F.coalesce(F.round(F.hll_sketch_estimate("s")), F.lit(0.0)).cast("double").alias("buyers")
-    )
+    buyers = F.when(~F.col("b").isin("", "nan"), F.col("b"))
+    sketches = rows.groupBy("month").agg(F.hll_sketch_agg(buyers, lg_k).alias("s"))
+    return sketches.select("month", F.round(F.hll_sketch_estimate("s")).cast("double").alias("buyers"))
 
 
 def approx_order_value_quantiles(offline: DataFrame, online: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -64,7 +61,7 @@ def heavy_hitter_books(offline: DataFrame, online: DataFrame, share: float = 0.0
     """
     lines = offline.select("book_id").unionByName(online.select("book_id"))
     per_book = lines.groupBy("book_id").agg(F.count(F.lit(1)).alias("lines"))
-    total = lines.agg(F.count(F.lit(1)).alias("_n"))
+    total = per_book.agg(F.sum("lines").alias("_n"))
     return per_book.crossJoin(F.broadcast(total)).where(F.col("lines") >= F.lit(share) * F.col("_n")).select(
         "book_id", F.col("lines").cast("double").alias("lines")
     )
