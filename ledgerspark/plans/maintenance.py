@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.operators import changes
+from ledgerspark.sources.snapshots import write_table
 from ledgerspark.sources.tables import Tables
 
 
@@ -60,3 +61,11 @@ def assign_ids(spark: SparkSession, root: str) -> DataFrame:
 def purge_buyers(spark: SparkSession, root: str, confirm: str = changes.PURGE_TOKEN) -> DataFrame:
     t = Tables(spark, root)
     return changes.purge_buyers(t.offline_buyers, t.offline_sales, confirm)[0]
+
+
+def write_purged_tables(spark: SparkSession, root: str, target: str, confirm: str) -> None:
+    """Write the in-store sales and buyers under the new folder ``target``: empty if ``confirm`` is the token."""
+    t = Tables(spark, root)
+    _, sales, buyers = changes.purge_buyers(t.offline_buyers, t.offline_sales, confirm)
+    write_table(sales, f"{target}/offline_sales")
+    write_table(buyers, f"{target}/offline_buyers")

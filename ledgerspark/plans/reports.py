@@ -188,6 +188,11 @@ def sales_history_json_export(spark: SparkSession, root: str) -> DataFrame:
     return sales.sales_history_json(t.offline_sales, t.offline_buyers, t.books, t.online_sales)
 
 
+def write_sales_history(spark: SparkSession, root: str, target: str) -> None:
+    """Write both histories as JSON Lines files to the new folder ``target``."""
+    sales.write_json_lines(sales_history_json_export(spark, root), target)
+
+
 def online_order_reconstruction(spark: SparkSession, root: str) -> DataFrame:
     return sales.online_order_reconstruction(Tables(spark, root).online_sales)
 

@@ -50,6 +50,12 @@ def write_version(df: DataFrame, path: str, version: int) -> None:
     df.write.mode("overwrite").parquet(version_path(path, version))
 
 
+def drop_version(spark: SparkSession, path: str, version: int) -> None:
+    """Remove one version; for the writer that made it, once newer ones are complete."""
+    fs, folder = _fs(spark, version_path(path, version))
+    fs.delete(folder, True)
+
+
 def upsert_version(batch: DataFrame, path: str, version: int, keys: list[str], schema: str) -> None:
     """New version = previous version with ``batch`` rows replacing rows of equal keys."""
     spark = batch.sparkSession

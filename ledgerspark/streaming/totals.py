@@ -25,9 +25,18 @@ DAILY_SALES_SCHEMA = (
 DAILY_CASH_SCHEMA = "day date, debit decimal(20,2), kredit decimal(20,2), entries bigint"
 
 
+# Versions that a running stream leaves for readers of an older state.
+KEPT_VERSIONS = 3
+
+
 def _sink(path: str, keys: list[str], schema: str):
+    written: list[int] = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
         snapshots.upsert_version(batch, path, batch_id, keys, schema)
+        written.append(batch_id)
+        if len(written) > KEPT_VERSIONS:
+            snapshots.drop_version(batch.sparkSession, path, written.pop(0))
 
     return write
 
