@@ -29,7 +29,7 @@ from ledgerspark.functions.dates import parse_iso_date
 from ledgerspark.functions.numbers import line_total, read_decimal, read_id, read_int
 from ledgerspark.functions.ranking import with_position
 from ledgerspark.functions.text import ci_ai
-from ledgerspark.session import ensure_checkpoint_dir
+from ledgerspark.session import ensure_checkpoint_dir, work_dir
 
 PAYMENT_STATUSES = ("Lunas", "Belum Lunas")
 CASH_TYPES = ("debit", "kredit")
@@ -105,7 +105,11 @@ def _resolve(
             break
         if round_no == rounds:
             raise RuntimeError("name conflicts did not settle; the change order is not total")
-        conflicts = found.checkpoint()
+        # Written and read back, so that no round's plan carries anything over from the one
+        # before; with a checkpoint here, planning stalls after a few rounds.
+        settled = work_dir(spark, "name-conflicts")
+        found.write.parquet(settled)
+        conflicts = spark.read.schema("change_id bigint").parquet(settled)
 
     outcome = (
         F.when(F.col("action") == "insert", F.when(F.col("valid") & ~F.col("conflict"), "applied").otherwise("rejected"))
