@@ -5,8 +5,13 @@ its characters and tags belong to links (menus and link lists). An element's den
 sum adds up the densities of its children; running text in many paragraphs makes it
 large. The least density on the way from <body> to the densest element is the page's
 threshold, and the element with the largest density sum among those that reach it is
-the article. Elements that say that they are no article text (navigation, adverts,
-forms, comments and the like) are left out before anything is counted.
+the article. Elements that can hold no article text (scripts, forms, navigation and the
+like) are left out before anything is counted.
+
+A class, id or role such as "sidebar" or "discussion" is only evidence. It counts for
+nothing on a heading and on an element that holds the article or most of the page's
+unlinked text. Other elements named so cannot be the article; inside it their density
+decides, except for adverts, comments and the like, which can be as dense as an article.
 """
 
 from __future__ import annotations
@@ -35,13 +40,21 @@ INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span "
     "strike strong sub sup time tt u var wbr".split()
 )
-# Words in a class, id or role that mark an element as no article text.
+# Words in a class, id or role that hint at no article text.
 BOILERPLATE = set(
     "ad ads advert advertisement advertisements adverts alert banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies discussion disqus footer form gdpr login menu modal nav navbar "
     "navigation newsletter notice notices notification overlay pagination paywall popup promo promotion recommended "
     "related replies search share sharing sidebar signup skip social sponsor sponsored subscribe subscription toolbar".split()
 )
+# Those of them that, at the start of a name, mean text of others at any density.
+FOREIGN = set(
+    "ad ads advert advertisement advertisements adverts comment comments consent cookie cookies disqus gdpr login "
+    "newsletter paywall popup promo replies sponsor sponsored subscribe subscription".split()
+)
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+# Share of the article's density from which a part with such a name is text of the article.
+LEAST_SHARE = 0.1
 # Elements that an open element of the second set ends, up to the nearest of the third.
 CLOSES = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -90,6 +103,9 @@ class Page(HTMLParser):
         self._parent, self._tags, self._first, self._end = [-1], ["html"], [0], [0]
         self._open = [0]
         self._skipped: list[str] = []
+        # Elements whose names hint at no article text, and whether that is text of others; elements named as the article.
+        self._hinted: dict[int, bool] = {}
+        self._titled: list[int] = []
         # Text with its element, or None where a block starts or ends.
         self._text: list[tuple[int, str] | None] = []
 
@@ -105,9 +121,12 @@ class Page(HTMLParser):
             if tag == "br":
                 self._text.append((self._open[-1], " "))
             return
-        if self._is_boilerplate(tag, attrs):
+        named = {name: value or "" for name, value in attrs}
+        if self._has_no_text(tag, named):
             self._skipped.append(tag)
             return
+        if named:
+            self._judge(tag, named)
         self._parent.append(self._open[-1])
         self._tags.append(tag)
         self._first.append(len(self._text))
@@ -157,59 +176,92 @@ class Page(HTMLParser):
             self._end[k] = len(self._text)
         del self._open[depth:]
 
-    def _is_boilerplate(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    def _in_article(self) -> bool:
+        return any(self._tags[k] in ("article", "main") for k in self._open)
+
+    def _has_no_text(self, tag: str, named: dict[str, str]) -> bool:
         if tag in ("html", "body", "article", "main"):
             return False
-        if tag in NO_TEXT:
-            return True
-        in_article = any(self._tags[k] in ("article", "main") for k in self._open)
-        if tag == "header" and not in_article:
-            return True
-        named = {name: value or "" for name, value in attrs}
-        if "hidden" in named or named.get("aria-hidden") == "true" or "display:none" in named.get("style", "").replace(" ", ""):
+        if tag in NO_TEXT or tag == "header" and not self._in_article():
             return True
-        words = _WORD.findall(" ".join(named.get(name, "") for name in ("class", "id", "role")).lower())
-        return not BOILERPLATE.isdisjoint(words) or "header" in words and not in_article
+        return "hidden" in named or named.get("aria-hidden") == "true" or "display:none" in named.get("style", "").replace(" ", "")
+
+    def _judge(self, tag: str, named: dict[str, str]) -> None:
+        """Note what the names of the element that starts now say about it."""
+        if named.get("id") in ("article", "content", "main") or named.get("role") in ("article", "main"):
+            self._titled.append(len(self._tags))
+        if tag in HEADINGS or tag in ("html", "body", "article", "main"):
+            return
+        names = [_WORD.findall(name) for key in ("class", "id", "role") for name in named.get(key, "").lower().split()]
+        words = {word for name in names for word in name}
+        if not BOILERPLATE.isdisjoint(words) or "header" in words and not self._in_article():
+            self._hinted[len(self._tags)] = any(name and name[0] in FOREIGN for name in names)
 
     def article(self) -> str:
         self._close(1)
         n = len(self._tags)
         self._end[0] = len(self._text)
-        chars, links, tags, link_tags = [0] * n, [0] * n, [0] * n, [0] * n
+        own = [0] * n
         for entry in self._text:
             if entry:
-                chars[entry[0]] += len("".join(entry[1].split()))
-        for k in range(n - 1, -1, -1):
-            if self._tags[k] == "a":
-                links[k], link_tags[k] = chars[k], 1
-            if k:
-                up = self._parent[k]
-                chars[up] += chars[k]
-                links[up] += links[k]
-                tags[up] += tags[k] + 1
-                link_tags[up] += link_tags[k]
+                own[entry[0]] += len("".join(entry[1].split()))
+        apart = self._apart(*self._counts(own, {})[:3]) if self._hinted else {}
+        chars, links, tags, link_tags = self._counts(own, apart)
         if not chars[0]:
             return ""
         densities = [_density(chars[k], tags[k], links[k], link_tags[k], links[0] / chars[0]) for k in range(n)]
+        inside = [True] * n
         sums = [0.0] * n
         for k in range(1, n):
-            sums[self._parent[k]] += densities[k]
-        at = max(range(n), key=densities.__getitem__)
+            inside[k] = inside[self._parent[k]] and k not in apart
+            if inside[k]:
+                sums[self._parent[k]] += densities[k]
+        at = max((k for k in range(n) if inside[k]), key=densities.__getitem__)
         least = densities[at]
         while at > 0:
             least = min(least, densities[at])
             at = self._parent[at]
-        chosen = max((k for k in range(n) if densities[k] >= least), key=lambda k: (sums[k], chars[k], -k))
+        chosen = max((k for k in range(n) if inside[k] and densities[k] >= least), key=lambda k: (sums[k], chars[k], -k))
         if not sums[chosen]:
             chosen = 0
-        return self._blocks(chosen, chars, links, link_tags)
+        dropped = {k for k, foreign in apart.items() if foreign or densities[k] < LEAST_SHARE * densities[chosen]}
+        return self._blocks(chosen, dropped, chars, links, link_tags)
+
+    def _counts(self, own: list[int], apart: dict[int, bool]) -> tuple[list[int], list[int], list[int], list[int]]:
+        """Characters, linked characters, tags and link tags in each element, without the parts set `apart`."""
+        n = len(own)
+        chars, links, tags, link_tags = own[:], [0] * n, [0] * n, [0] * n
+        for k in range(n - 1, -1, -1):
+            if self._tags[k] == "a":
+                links[k], link_tags[k] = chars[k], 1
+            if k and k not in apart:
+                up = self._parent[k]
+                chars[up] += chars[k]
+                links[up] += links[k]
+                tags[up] += tags[k] + 1
+                link_tags[up] += link_tags[k]
+        return chars, links, tags, link_tags
+
+    def _apart(self, chars: list[int], links: list[int], tags: list[int]) -> dict[int, bool]:
+        """The hinted elements that are not the article, nor around it, nor most of the page's text."""
+        plain = [c - l for c, l in zip(chars, links)]
+        named = [k for k, tag in enumerate(self._tags) if tag == "article"] or [k for k, tag in enumerate(self._tags) if tag == "main"]
+        article = max(named or self._titled, key=plain.__getitem__, default=0)
+        apart = {}
+        for k, foreign in self._hinted.items():
+            around = article and k <= article <= k + tags[k]
+            # Long comments beside a short article are most of the text too.
+            beside = foreign and not article <= k <= article + tags[article]
+            if not around and (beside or 2 * plain[k] <= plain[0]):
+                apart[k] = foreign
+        return apart
 
-    def _blocks(self, chosen: int, chars: list[int], links: list[int], link_tags: list[int]) -> str:
-        """The chosen element's blocks, without lists that are mostly links."""
+    def _blocks(self, chosen: int, dropped: set[int], chars: list[int], links: list[int], link_tags: list[int]) -> str:
+        """The chosen element's blocks, without the `dropped` parts and lists that are mostly links."""
         menu = [False] * len(self._tags)
         for k in range(chosen + 1, len(self._tags)):
             is_list = self._tags[k] in ("ul", "ol", "dl", "table", "div", "section")
-            menu[k] = menu[self._parent[k]] or is_list and link_tags[k] > 1 and links[k] > 0.6 * chars[k]
+            menu[k] = menu[self._parent[k]] or k in dropped or is_list and link_tags[k] > 1 and links[k] > 0.6 * chars[k]
         blocks, block = [], []
         for entry in [*self._text[self._first[chosen] : self._end[chosen]], None]:
             if entry is None:

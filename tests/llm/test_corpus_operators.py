@@ -202,6 +202,27 @@ def test_main_text_keeps_the_article_alone():
     assert main_text.article("<div>" * 3000 + "deep") == "deep"
 
 
+def paragraphs(name, n=5):
+    """`n` made-up paragraphs of about 300 characters, each beginning with `name` and its number."""
+    return [f"{name} {k} " + "some words of running text " * 10 + "end." for k in range(n)]
+
+
+def marked_up(texts):
+    return "".join(f"<p>{text}</p>" for text in texts)
+
+
+@pytest.mark.parametrize("wrapper", ["has-sidebar", "no-comments", "sidebar"])
+def test_names_of_elements_do_not_hide_the_article(wrapper):
+    # Made-up pages.
+    first, second = paragraphs("first"), paragraphs("second", 2)
+    aside = "<div class=ad>Buy this now.</div><div class=comments>" + marked_up(paragraphs("comment", 3)) + "</div>"
+    flat = f"<body><div class={wrapper}><h1>Title</h1>{marked_up(first)}</div>{aside}</body>"
+    assert main_text.article(flat) == "\n".join(["Title", *first])
+    parts = f"<h1>Title</h1>{marked_up(first)}<section id=discussion><h2 id=related-work>Work</h2>{marked_up(second)}</section>"
+    whole = f"<body><div class={wrapper}><article>{parts}{aside}</article></div></body>"
+    assert main_text.article(whole) == "\n".join(["Title", *first, "Work", *second])
+
+
 @pytest.fixture(scope="module")
 def labelled(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
