@@ -5,7 +5,8 @@ its characters and tags belong to links (menus and link lists). An element's den
 sum adds up the densities of its children; running text in many paragraphs makes it
 large. The least density on the way from <body> to the densest element is the page's
 threshold, and the element with the largest density sum among those that reach it is
-the article. Elements that can hold no article text (scripts, forms, navigation and the
+the core of the article. The article is the <article> or <main> around the core, or else
+the core with the neighbours that reach the threshold too. Elements that can hold no article text (scripts, forms, navigation and the
 like) are left out before anything is counted.
 
 A class, id or role such as "sidebar" or "discussion" is only evidence. It counts for
@@ -225,8 +226,31 @@ class Page(HTMLParser):
         if not sums[chosen]:
             chosen = 0
         dropped = {k for k, foreign in apart.items() if foreign or densities[k] < LEAST_SHARE * densities[chosen]}
+        chosen, beside = self._widened(chosen, [inside[k] and densities[k] >= least for k in range(n)])
+        dropped |= beside
         return self._blocks(chosen, dropped, chars, links, link_tags)
 
+    def _widened(self, core: int, dense: list[bool]) -> tuple[int, set[int]]:
+        """The element that holds the whole article around `core`, and its children before and after the article."""
+        above = [core]
+        while above[-1] > 0:
+            above.append(self._parent[above[-1]])
+        for tag in ("article", "main"):
+            if around := [k for k in above if self._tags[k] == tag]:
+                return around[-1], set()
+        children: dict[int, list[int]] = {k: [] for k in above}
+        for k in range(1, len(self._tags)):
+            if self._parent[k] in children:
+                children[self._parent[k]].append(k)
+        chosen, beside = core, set()
+        for below, k in zip(above, above[1:]):
+            # A title has too few characters to be dense.
+            run = [c for c in children[k] if c == below or dense[c] or self._tags[c] == "h1"]
+            if len(run) > 1:
+                chosen = k
+            beside.update(c for c in children[k] if not run[0] <= c <= run[-1])
+        return chosen, beside
+
     def _counts(self, own: list[int], apart: dict[int, bool]) -> tuple[list[int], list[int], list[int], list[int]]:
         """Characters, linked characters, tags and link tags in each element, without the parts set `apart`."""
         n = len(own)

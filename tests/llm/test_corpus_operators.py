@@ -223,6 +223,16 @@ def test_names_of_elements_do_not_hide_the_article(wrapper):
     assert main_text.article(whole) == "\n".join(["Title", *first, "Work", *second])
 
 
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_an_article_of_several_sections_is_whole(tag):
+    # A made-up page.
+    parts = [paragraphs(name) for name in ("first", "second", "third")]
+    sections = "".join(f"<section>{marked_up(part)}</section>" for part in parts)
+    menu = "<ul>" + "<li><a href=/x>Elsewhere</a></li>" * 9 + "</ul>"
+    html = f"<body>{menu}<{tag}><h1>Title</h1>{sections}</{tag}>{menu}<div>All rights reserved.</div></body>"
+    assert main_text.article(html) == "\n".join(["Title", *sum(parts, [])])
+
+
 @pytest.fixture(scope="module")
 def labelled(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
