@@ -281,21 +281,38 @@ class Page(HTMLParser):
         return apart
 
     def _blocks(self, chosen: int, dropped: set[int], chars: list[int], links: list[int], link_tags: list[int]) -> str:
-        """The chosen element's blocks, without the `dropped` parts and lists that are mostly links."""
-        menu = [False] * len(self._tags)
-        for k in range(chosen + 1, len(self._tags)):
+        """The chosen element's blocks, without the `dropped` parts and menus around its text."""
+        n = len(self._tags)
+        gone, lists = [False] * n, [0] * n
+        for k in range(chosen + 1, n):
+            up = self._parent[k]
+            gone[k] = gone[up] or k in dropped
             is_list = self._tags[k] in ("ul", "ol", "dl", "table", "div", "section")
-            menu[k] = menu[self._parent[k]] or k in dropped or is_list and link_tags[k] > 1 and links[k] > 0.6 * chars[k]
+            lists[k] = lists[up] or (k if is_list and link_tags[k] > 1 and links[k] > 0.6 * chars[k] else 0)
+        span = range(self._first[chosen], self._end[chosen])
+        if any(lists) and not self._within(chosen, {"article"}):
+            # Lists of links between the article's texts or under its last heading belong to it, others are menus.
+            texts = [i for i in span if (e := self._text[i]) and not gone[e[0]] and not lists[e[0]] and e[1].strip()]
+            if texts:
+                last = self._text[texts[-1]]
+                introduced = self._within(last[0], HEADINGS) or last[1].rstrip().endswith(":")
+                for k in range(chosen + 1, n):
+                    gone[k] |= bool(lists[k]) and not texts[0] < self._first[lists[k]] < (span.stop if introduced else texts[-1])
         blocks, block = [], []
-        for entry in [*self._text[self._first[chosen] : self._end[chosen]], None]:
+        for entry in [*self._text[span.start : span.stop], None]:
             if entry is None:
                 if text := " ".join("".join(block).split()):
                     blocks.append(text)
                 block = []
-            elif not menu[entry[0]]:
+            elif not gone[entry[0]]:
                 block.append(entry[1])
         return "\n".join(blocks)
 
+    def _within(self, k: int, tags: set[str]) -> bool:
+        while k > 0 and self._tags[k] not in tags:
+            k = self._parent[k]
+        return k > 0
+
 
 def _density(chars: int, tags: int, links: int, link_tags: int, page_links: float) -> float:
     """Characters per tag, adjusted by the share of links in the element and in the page."""

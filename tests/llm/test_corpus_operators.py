@@ -233,6 +233,18 @@ def test_an_article_of_several_sections_is_whole(tag):
     assert main_text.article(html) == "\n".join(["Title", *sum(parts, [])])
 
 
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_lists_of_linked_sources_stay_and_menus_go(tag):
+    # A made-up page.
+    first, second = paragraphs("first"), paragraphs("second")
+    people = "<table>" + "".join(f"<tr><td><a href=/{k}>Person {k}</a></td></tr>" for k in range(3)) + "</table>"
+    sources = "<h2>Sources</h2><ol>" + "".join(f"<li><a href=/{k}>Source {k}</a></li>" for k in range(3)) + "</ol>"
+    menu = "<ul class=menu>" + "<li><a href=/x>Elsewhere</a></li>" * 9 + "</ul>"
+    html = f"<body><{tag}>{menu}<h1>Title</h1>{marked_up(first)}{people}{menu}{marked_up(second)}{sources}</{tag}></body>"
+    names = [[f"{name} {k}" for k in range(3)] for name in ("Person", "Source")]
+    assert main_text.article(html) == "\n".join(["Title", *first, *names[0], *second, "Sources", *names[1]])
+
+
 @pytest.fixture(scope="module")
 def labelled(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
