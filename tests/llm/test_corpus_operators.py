@@ -190,6 +190,23 @@ def test_personal_data_matches_plain_patterns(spark):
         assert set(listed) <= set(row.spans.split(",")) or not listed
 
 
+def test_masked_addresses_and_numbers_without_plus_are_added(spark):
+    # Made-up addresses and numbers. The look-alikes are more common than what the rules find.
+    rng = np.random.default_rng(8)
+    texts, planted = [], []
+    for k in range(600):
+        digits = [int(d) for d in rng.integers(100, 999, 4)]
+        phone = "{} {} {} {}".format(44, *digits[:3])
+        sure = f"Write to user{k}@mail{k % 7}.example.org or call +{phone}, not 2024-01-{10 + k % 20}. "
+        loose = [f"name{k} (at) host{k % 9}.example.org", "{} {} {} {}".format(49, *digits[1:])]
+        text = (sure if k % 3 == 0 else "") + f"Also {loose[0]} and {loose[1]} since 2023-05-{10 + k % 20}."
+        texts.append(text)
+        planted.append({f"{kind}:{text.index(v)}:{text.index(v) + len(v)}" for kind, v in zip(("email", "phone"), loose)})
+    for row in personal_data.personal_data(documents(spark, texts)).collect():
+        assert set(row.spans.split(",")) >= planted[row.doc_id]
+        assert len(row.spans.split(",")) == 2 + row.n_email + row.n_phone
+
+
 def test_main_text_keeps_the_article_alone():
     # A made-up page.
     html = (
