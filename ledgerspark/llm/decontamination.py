@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.rows import prepare, without
+from ledgerspark.llm.rows import KEY, keyed, prepare, without
 from ledgerspark.llm.words import NON_ALPHANUMERIC, Words, members, text_chunks
 
 WINDOW = 10
@@ -84,7 +84,9 @@ def benchmark_overlap(
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """`documents` without the rows that hold a passage of the benchmark."""
-    return without(documents, benchmark_overlap(documents, benchmark).where("contaminated"))
+    rows = keyed(documents)
+    found = benchmark_overlap(rows.select(F.col(KEY).alias("doc_id"), "text"), benchmark)
+    return without(rows, found.where("contaminated").select("doc_id"))
 
 
 def _index(texts: DataFrame, items: pa.Table, window: int) -> dict[str, np.ndarray | list[str]]:

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.rows import prepare, sized
+from ledgerspark.llm.rows import KEY, keyed, prepare, sized
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -82,9 +82,14 @@ def mix_sources(
     turn, in code point order with the null source last. A text that is null or blank
     has no words and none are taken. Rows that repeat a doc_id are taken one by one.
     """
-    spark = documents.sparkSession
-    prepare(spark)
+    return _mixed(documents, [], weights, most_repeats, seed)
+
+
+def _mixed(documents: DataFrame, keys: list[str], weights: tuple[float, ...], most_repeats: int, seed: int) -> DataFrame:
+    """The result of `mix_sources` with the columns `keys` of `documents` before it."""
+    prepare(documents.sparkSession)
     rows = documents.select(
+        *keys,
         F.col("doc_id").cast("long").alias("doc_id"),
         F.col("source").cast("string").alias("source"),
         F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
@@ -96,7 +101,7 @@ def mix_sources(
     )
     sums = dealt.groupBy("name", "shard").agg(F.sum("size").alias("words"), F.first("blocks").alias("blocks"))
     quotas = sums.groupBy("name").applyInPandas(_quotas, "name string, shard int, words long, quota long")
-    order = Window.partitionBy("source", "shard").orderBy(F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id", "size")
+    order = Window.partitionBy("source", "shard").orderBy(F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id", "size", *keys)
     before = F.coalesce(F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     placed = dealt.drop("name", "blocks", "documents").withColumn("before", before).alias("d")
     limit = F.least(F.col("quota") * BLOCK_WORDS, F.col("words") * most_repeats)
@@ -104,7 +109,7 @@ def mix_sources(
     taken = F.floor(limit / F.greatest("words", F.lit(1))) * F.col("size") + rest
     matching = F.col("source").eqNullSafe(F.col("name")) & (F.col("d.shard") == F.col("q.shard"))
     return placed.join(quotas.alias("q"), matching).select(
-        "doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken")
+        *keys, "doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken")
     )
 
 
@@ -134,13 +139,13 @@ def mixed_documents(documents: DataFrame) -> DataFrame:
     """The mix itself, with the columns of `documents`: a row for each time a text is taken.
 
     Where the mix takes only a part, the row holds the text's first words and n_chars
-    is their length. Documents of which nothing is taken and rows without a doc_id are
-    left out.
+    is their length. Documents of which nothing is taken are left out.
     """
-    found = mix_sources(documents).where("taken > 0").select(F.col("doc_id").alias("_id"), "size", "taken")
+    rows = keyed(documents)
+    found = _mixed(rows, [KEY], WEIGHTS, MOST_REPEATS, 0).where("taken > 0").select(F.col(KEY).alias("_taken_row"), "size", "taken")
     parts = F.sequence(F.lit(1).cast("long"), F.ceil(F.col("taken") / F.greatest("size", F.lit(1))))
     copies = found.withColumn("_copy", F.explode(parts)).withColumn("_words", F.least("size", F.col("taken") - (F.col("_copy") - 1) * F.col("size")))
-    joined = documents.join(sized(copies), F.col("doc_id") == F.col("_id"))
+    joined = rows.join(sized(copies), F.col(KEY) == F.col("_taken_row"))
     cut = F.col("_words") < F.col("size")
     return joined.withColumn("text", F.when(cut, _first_words(F.col("text"), F.col("_words"))).otherwise(F.col("text"))).withColumn(
         "n_chars", F.when(cut, F.length("text")).otherwise(F.col("n_chars")).cast(dict(documents.dtypes)["n_chars"])

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.components import components
-from ledgerspark.llm.rows import prepare, sized, without
+from ledgerspark.llm.rows import KEY, keyed, prepare, sized, without
 from ledgerspark.llm.words import SPACES, Words, mix, shingles, text_chunks
 
 WIDTH = 5
@@ -78,8 +78,19 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
 
 
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
-    """`documents` without the near copies: of each group the row with the smallest doc_id stays."""
-    return without(documents, near_duplicates(documents).where("not kept"))
+    """`documents` without the near copies: of each group one row with the smallest doc_id stays.
+
+    Rows that repeat an id or have none are compared like all others.
+    """
+    rows = keyed(documents)
+    groups = near_duplicates(rows, KEY).select(F.col("doc_id").alias("_member"), "component_id").checkpoint()
+    several = groups.groupBy("component_id").agg(F.count("*").alias("n")).where("n > 1").select("component_id")
+    members = groups.join(several, "component_id")
+    ids = rows.select(KEY, F.col("doc_id").cast("long").alias("doc_id"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", KEY)
+    members = members.join(ids, F.col("_member") == F.col(KEY)).select("component_id", KEY, order.alias("order")).checkpoint()
+    first = members.groupBy("component_id").agg(F.min("order").alias("first"))
+    return without(rows, members.join(first, "component_id").where(F.col(KEY) != F.col(f"first.{KEY}")).select(KEY))
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

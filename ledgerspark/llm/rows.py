@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.session import ensure_checkpoint_dir, ship_package
+from ledgerspark.session import ensure_checkpoint_dir, ship_package, work_dir
 
 BROADCAST_ROWS = 1_000_000
 BATCH_ROWS = 1000
+KEY = "_row"
 
 
 def prepare(spark: SparkSession) -> None:
@@ -34,7 +35,17 @@ def sized(small: DataFrame) -> DataFrame:
     return F.broadcast(small) if small.count() <= BROADCAST_ROWS else small
 
 
-def without(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """`documents` without those whose doc_id is in `ids`, whatever else their columns are called."""
-    dropped = sized(ids.select(F.col("doc_id").alias("_dropped")).distinct())
-    return documents.join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")
+def keyed(rows: DataFrame) -> DataFrame:
+    """`rows` with a key of its own for each row in the column KEY, whatever their ids are.
+
+    They are written under the checkpoint folder first, so every use sees the same keys.
+    """
+    path = work_dir(rows.sparkSession, "rows")
+    rows.withColumn(KEY, F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def without(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The `keyed` rows whose key is not in the one column of `keys`, without their keys."""
+    dropped = sized(keys.toDF("_dropped"))
+    return rows.join(dropped, F.col(KEY) == F.col("_dropped"), "left_anti").drop(KEY)

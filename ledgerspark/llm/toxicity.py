@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.labels import labelled_sample
-from ledgerspark.llm.rows import prepare, without
+from ledgerspark.llm.rows import KEY, keyed, prepare, without
 from ledgerspark.llm.words import NON_ALPHANUMERIC, Words, members, shingles, text_chunks
 
 SAMPLE_ROWS = 4000
@@ -37,24 +37,26 @@ class Model(NamedTuple):
     thresholds: np.ndarray
 
 
-def toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+def toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, id_column: str = "doc_id") -> DataFrame:
     """(doc_id, severity, toxic) for every row of `documents`.
 
     severity is the expected grade from 0 to 3; toxic says that a grade above 0 is more
     likely than grade 0. A text that is null or has no words gets the lowest severity.
     Without both toxic and other labels nothing can be learned: severity is then 0.
-    The model is fitted on at most `sample_rows` labelled documents.
+    The model is fitted on at most `sample_rows` labelled documents. The result's doc_id
+    is taken from `id_column`; labels always belong to a doc_id.
     """
     prepare(documents.sparkSession)
     sample = labelled_sample(documents, labels, "toxic", sample_rows).select("doc_id", "text", "label")
     model = fit(sample.mapInArrow(_features, "label int, copies array<long>, features array<long>").toArrow())
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return texts.mapInArrow(partial(_score, model=model), "doc_id long, severity double, toxic boolean")
 
 
 def without_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """`documents` without the toxic rows."""
-    return without(documents, toxicity(documents, labels).where("toxic"))
+    rows = keyed(documents)
+    return without(rows, toxicity(rows, labels, id_column=KEY).where("toxic").select("doc_id"))
 
 
 def _hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, Words]:

@@ -297,6 +297,28 @@ def test_empty_tables_give_empty_results(spark):
     assert [r.count() for r in results] == [0] * len(results)
 
 
+def test_stages_treat_rows_alike_whatever_their_ids(spark, texts):
+    # Made-up rows; "badword" stands for a toxic word.
+    plain, toxic = [t for t in texts[:40] if len(t.split()) > 20], [f"{t} badword" for t in texts[:40]]
+    known = documents(spark, [*plain, *toxic])
+    labels = spark.createDataFrame([(k, int(k >= len(plain))) for k in range(len(plain) + len(toxic))], "doc_id long, toxic int")
+
+    def with_id(texts, doc_id):
+        return documents(spark, texts).withColumn("doc_id", F.lit(doc_id).cast("long"))
+
+    for doc_id in (None, 10_000):
+        more = with_id([f"{plain[0]} badword", "x y z"], doc_id)
+        left = toxicity.without_toxic(known.union(more), labels).where(F.col("doc_id").eqNullSafe(F.lit(doc_id)))
+        assert [r.text for r in left.collect()] == ["x y z"]
+        left = near_duplicates.keep_one_of_each(with_id([SENTENCE, SENTENCE, SENTENCE, "x y z"], doc_id))
+        assert sorted(r.text for r in left.collect()) == [SENTENCE, "x y z"]
+        items = spark.createDataFrame([(1, SENTENCE)], "item_id long, text string")
+        left = decontamination.without_benchmark(with_id([SENTENCE, "x y z", "x y z"], doc_id), items)
+        assert [r.text for r in left.collect()] == ["x y z"] * 2
+        same = with_id([SENTENCE] * 6, doc_id).withColumn("source", F.lit("s"))
+        assert [r.text for r in mixing.mixed_documents(same).collect()] == [SENTENCE] * 6
+
+
 def test_null_ids_and_repeated_rows_do_not_fail(spark):
     docs = documents(spark, [SENTENCE, SENTENCE, "x"])
     docs = docs.union(docs).union(docs.withColumn("doc_id", F.lit(None).cast("long")))
