@@ -41,8 +41,7 @@ def benchmark_overlap(
     counts the words inside any of them and items_sha256 is the digest of the sorted,
     comma-joined item ids. A null text has no words; an item without words matches
     nothing; an item without an id is named by an empty string. Rows that repeat a
-    doc_id each get their own result, unless the benchmark needs several slices:
-    then they share the spans found in any of them.
+    doc_id or have none each get their own result.
     """
     prepare(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -51,6 +50,9 @@ def benchmark_overlap(
     ).distinct()
     size = items.agg(F.sum(F.length("text") / 2)).first()[0] or 0
     slices = max(1, int(np.ceil(size / (4 * index_words))))
+    if slices > 1:
+        rows = keyed(texts)
+        texts = rows.select(F.col(KEY).alias("doc_id"), "text")
     found = []
     for k in range(slices):
         chosen = items if slices == 1 else items.where(F.pmod(F.xxhash64("item", "text"), F.lit(slices)) == k)
@@ -60,6 +62,8 @@ def benchmark_overlap(
     spans = reduce(DataFrame.union, found)
     if slices > 1:
         spans = spans.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"))
+        ids = rows.select(KEY, F.col("doc_id").alias("_id"))
+        spans = spans.join(ids, F.col("doc_id") == F.col(KEY)).select(F.col("_id").alias("doc_id"), "n_words", "spans")
     names = F.array_sort(F.array_distinct(F.col("spans.item")))
     ranges = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"], s["stop"])))
     covered = F.aggregate(

@@ -84,6 +84,16 @@ def test_benchmark_overlap_matches_a_scan(spark, texts, index_words):
         assert (row.n_words, row.n_hit, row.n_items, row.items_sha256) == (len(words), len(hit), len(names), digest)
 
 
+@pytest.mark.parametrize("index_words", [decontamination.INDEX_WORDS, 10])
+def test_every_row_has_its_own_benchmark_result(spark, index_words):
+    docs = documents(spark, [SENTENCE, "x y z", "x"])
+    docs = docs.withColumn("doc_id", F.lit(1).cast("long")).union(docs.withColumn("doc_id", F.lit(None).cast("long")))
+    items = spark.createDataFrame([(k, f"{SENTENCE} {k}") for k in range(3)], "item_id long, text string")
+    found = decontamination.benchmark_overlap(docs, items, index_words=index_words).collect()
+    expected = [(i, n, n > 3) for i in (1, None) for n in (1, 3, 16)]
+    assert sorted(((r.doc_id, r.n_words, r.contaminated) for r in found), key=lambda r: (r[0] is None, r[1])) == expected
+
+
 def test_token_files_round_trip(spark, texts, tmp_path):
     from tokenizers import Tokenizer
 
