@@ -7,11 +7,12 @@ read from `tokenizers`, by default the folder named by the variable TOKENIZER_DI
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.llm import decontamination, main_text, mixing, near_duplicates, nearest_vectors, personal_data, quality
+from ledgerspark.llm import decontamination, main_text, manifest, mixing, near_duplicates, nearest_vectors, personal_data, quality
 from ledgerspark.llm import token_counts, token_files, toxicity
 from ledgerspark.session import work_dir
 
@@ -84,3 +85,25 @@ def score_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document; a third of the labels, by a checksum of the id, is held out."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     return quality.quality_scores(table(spark, root, "documents"), table(spark, root, "labels"), held_out)
+
+
+def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """A Merkle leaf and proof of every document, and an audit that lower-cases a fifth of the texts.
+
+    The audited row is folded up to a root again, so verified tells whether the audit's
+    text still is the one in the manifest.
+    """
+    documents = table(spark, root, "documents")
+    others = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
+    audited = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, manifest.digest_of(*others, lowered))
+    leaves = documents.select("doc_id", "source", manifest.digest_of(*others, F.col("text")).alias("leaf"), audited.alias("audited"))
+    found = manifest.manifest(leaves, ["doc_id"]).select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        manifest.proof_digest(F.col("proof")).alias("proof_sha256"),
+        manifest.folded(F.coalesce("audited", "leaf"), F.col("proof")).alias("folded_root"),
+    )
+    return found.withColumn("verified", F.col("folded_root") == F.col("root"))
