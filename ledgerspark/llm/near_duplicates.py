@@ -26,14 +26,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.components import components
-from ledgerspark.llm.rows import KEY, keyed, prepare, sized, without
+from ledgerspark.llm.families import links_within
+from ledgerspark.llm.rows import KEY, keyed, prepare, without
 from ledgerspark.llm.words import SPACES, Words, mix, shingles, text_chunks
 
 WIDTH = 5
 BANDS = 60
 BAND_VALUES = 6
-BLOCK_DOCUMENTS = 1024
-BLOCK_SHINGLES = 500_000
+PERCENT = 75
 
 _PERMUTATIONS = np.random.default_rng(7).integers(0, 2**63, BANDS * BAND_VALUES // 2, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -62,7 +62,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     nearest = keys.groupBy("band").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
     shared = keys.join(nearest, "band").where("doc_id != first").select("doc_id", "first")
     families = components(shared).withColumnRenamed("component", "family")
-    links = _links(texts, families)
+    links = links_within(texts, families, PERCENT, WIDTH)
 
     groups = components(twins.union(links))
     return (
@@ -123,59 +123,3 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ],
                 ["doc_id", "n_shingles", "low", "high", "bands"],
             )
-
-
-def _links(texts: DataFrame, families: DataFrame) -> DataFrame:
-    """Spanning links (a, b) between the documents of each family with similar enough sets."""
-    members = texts.join(sized(families), F.col("doc_id") == F.col("node")).select("family", "doc_id", "text").checkpoint()
-    words = F.length("text") / 6
-    sizes = members.groupBy("family").agg(
-        F.ceil(F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum(words) / BLOCK_SHINGLES)).cast("int").alias("blocks")
-    )
-    block = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
-    others = F.sequence(F.lit(0), F.col("blocks") - 1)
-    dealt = (
-        members.join(sizes, "family")
-        .withColumn("block", block)
-        .withColumn("other", F.explode(others))
-        .where("blocks = 1 or other != block")
-        .select(
-            "family",
-            F.least("block", "other").alias("left"),
-            F.greatest("block", "other").alias("right"),
-            "doc_id",
-            "text",
-        )
-    )
-    return dealt.groupBy("family", "left", "right").applyInArrow(_linked, "a long, b long")
-
-
-def _linked(table: pa.Table) -> pa.Table:
-    """Compare all documents of one task through an inverted index of their shingles."""
-    batch = table.select(["doc_id", "text"]).combine_chunks().to_batches()
-    values, owners, ids, sizes = [], [], [], []
-    for part in batch:
-        for row, end, data, starts in text_chunks(part):
-            words = Words(data, starts, SPACES)
-            found, bounds = shingles(words.hashes(), words.first, WIDTH)
-            owners.append(np.repeat(np.arange(end - row) + len(ids), np.diff(bounds)))
-            values.append(found)
-            sizes.extend(np.diff(bounds))
-            ids.extend(part.column(0)[row:end].to_numpy())
-    ids, sizes, owners = np.array(ids, np.int64), np.array(sizes, np.int64), np.concatenate(owners)
-    _, shingle, counts = np.unique(np.concatenate(values), return_inverse=True, return_counts=True)
-    by_shingle = owners[np.argsort(shingle, kind="stable")]
-    ends = np.cumsum(counts)
-    of_document = np.split(shingle[counts[shingle] > 1], np.cumsum(np.bincount(owners[counts[shingle] > 1], minlength=len(ids)))[:-1])
-    group = np.arange(len(ids))
-    for i, own in enumerate(of_document):
-        length = counts[own]
-        at = np.arange(length.sum()) + np.repeat(ends[own] - np.cumsum(length), length)
-        common = np.bincount(by_shingle[at], minlength=len(ids))
-        near = np.unique(group[(100 * common >= 75 * (sizes + sizes[i] - common)) & (common > 0)])
-        if len(near) > 1:
-            group[np.isin(group, near)] = near[0]
-    first = np.full(len(ids), np.iinfo(np.int64).max)
-    np.minimum.at(first, group, ids)
-    joined = first[group] != ids
-    return pa.table({"a": ids[joined], "b": first[group][joined]})

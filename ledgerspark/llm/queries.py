@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.llm import decontamination, main_text, manifest, mixing, near_duplicates, nearest_vectors, personal_data, quality
-from ledgerspark.llm import token_counts, token_files, toxicity
+from ledgerspark.llm import similarity_join, token_counts, token_files, toxicity
 from ledgerspark.session import work_dir
 
 END_ID = 2
@@ -107,3 +107,8 @@ def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
         manifest.folded(F.coalesce("audited", "leaf"), F.col("proof")).alias("folded_root"),
     )
     return found.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def join_similar_sets(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose shingle sets are equal to four fifths or more."""
+    return similarity_join.similarity_join(table(spark, root, "documents"))

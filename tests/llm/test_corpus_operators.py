@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerspark.llm import decontamination, main_text, mixing, near_duplicates, nearest_vectors, personal_data, quality
+from ledgerspark.llm import decontamination, families, main_text, mixing, near_duplicates, nearest_vectors, personal_data, quality
 from ledgerspark.llm import token_counts, token_files, toxicity
 from ledgerspark.llm.queries import tokenizer_file
 
@@ -55,7 +55,7 @@ def test_near_duplicates_match_all_pairs(spark, texts):
 def test_a_family_of_several_blocks_gives_the_same_groups(spark, texts, monkeypatch):
     many = [f"{SENTENCE} {SENTENCE} number {k % 40}" for k in range(60)]
     whole = near_duplicates.near_duplicates(documents(spark, many)).orderBy("doc_id").collect()
-    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 7)
+    monkeypatch.setattr(families, "BLOCK_DOCUMENTS", 7)
     assert near_duplicates.near_duplicates(documents(spark, many)).orderBy("doc_id").collect() == whole
 
 
