@@ -12,7 +12,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.llm import decontamination, main_text, manifest, mixing, near_duplicates, nearest_vectors, personal_data, quality
+from ledgerspark.llm import collocations, decontamination, main_text, manifest, mixing, near_duplicates, nearest_vectors, personal_data, quality
 from ledgerspark.llm import similarity_join, token_counts, token_files, toxicity
 from ledgerspark.session import work_dir
 
@@ -112,3 +112,8 @@ def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
 def join_similar_sets(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose shingle sets are equal to four fifths or more."""
     return similarity_join.similarity_join(table(spark, root, "documents"))
+
+
+def mine_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The two thousand strongest phrases of each language."""
+    return collocations.collocations(table(spark, root, "documents"))
