@@ -1,14 +1,15 @@
 """Phrases whose words keep company, mined from a prefix-free parse of the corpus.
 
-Texts are cut into pieces at punctuation, and long pieces into chunks after each word
-whose hash ends in zeros. So equal passages are cut alike wherever they stand, and the
-distinct chunks with their frequencies are a dictionary of the corpus: a passage that a
-thousand documents repeat is counted once, with its weight. A chunk goes on for three
+Texts are cut into chunks after each word whose hash is a multiple of a fixed number. So
+equal passages are cut alike wherever they stand, and the distinct chunks with their
+frequencies are a dictionary of the corpus: a passage that a thousand documents repeat is
+counted once, with its weight. A chunk goes on for three
 words into its successor, but only phrases that start in its own words count for it; so
 each occurrence counts once.
 
-Phrases are counted over the dictionary in three passes. Words come first, then pairs of
-frequent words, then all phrases made of frequent pairs. What is frequent is handed on as
+Phrases never cross punctuation. They are counted over the dictionary in four passes: words,
+pairs of frequent words, longer phrases made of frequent pairs, all of these by their
+hashes, and at last the texts of what was found frequent. What is frequent is handed on as
 a bitmap of hashes of fixed size. A hash that meets another by chance costs some needless
 counting and changes no result, since phrases are at last counted by their texts.
 """
@@ -18,22 +19,25 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import partial
 from hashlib import blake2b
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.rows import prepare
+from ledgerspark.llm.rows import prepare, short_shuffles
 from ledgerspark.llm.words import CHUNK_BYTES, Words, mix, text_chunks
 from ledgerspark.session import work_dir
 
 LONGEST = 4
 LEAST_COUNT = 30
 LISTED = 2000
-CUT_EVERY = 16  # on average, in words
+CUT_EVERY = 32  # on average, in words
 BITS = 1 << 28
-PENDING = 1_000_000
+HASH_BITS = 40  # what a count by hash keeps of it; short keys make small shuffles
+PENDING = 2_000_000
+RUN_BYTES = 4 * CHUNK_BYTES
 
 _BREAKS = np.array([b in b".,;:!?\n\x0b\x0c\r" for b in range(256)])
 _SEPARATORS = _BREAKS | np.array([b in b" \t" for b in range(256)])
@@ -52,17 +56,8 @@ def collocations(documents: DataFrame, listed: int = LISTED) -> DataFrame:
     spark = documents.sparkSession
     prepare(spark)
     texts = documents.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"))
-    folder = work_dir(spark, "phrases")
-    chunks = texts.mapInArrow(_chunks, "lang string, text string").groupBy("lang", "text").agg(F.count("*").alias("n"))
-    chunks.write.option("compression", "zstd").parquet(folder)
-    chunks = spark.read.parquet(folder)
-
-    single = _summed(chunks.mapInArrow(_words, "lang string, phrase string, hash long, n long"), "lang", "phrase", "hash").checkpoint()
-    known = _bitmap(single)
-    pairs = _summed(chunks.mapInArrow(partial(_pairs, known=known), "hash long, n long"), "hash")
-    found = chunks.mapInArrow(partial(_phrases, known=_bitmap(pairs)), "lang string, phrase string, n long")
-    phrases = _summed(found, "lang", "phrase").checkpoint()
-
+    with short_shuffles(spark):
+        single, phrases = _counted(texts)
     counts = phrases.union(single.select("lang", "phrase", "n"))
     words = F.split("phrase", " ")
     size = F.size("words")
@@ -93,6 +88,24 @@ def collocations(documents: DataFrame, listed: int = LISTED) -> DataFrame:
     )
 
 
+def _counted(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(lang, phrase, hash, n) of the frequent words and (lang, phrase, n) of the frequent phrases, both stored."""
+    folder = work_dir(texts.sparkSession, "phrases")
+    chunks = texts.mapInArrow(_chunks, "lang string, text string").groupBy("lang", "text").agg(F.count("*").alias("n"))
+    chunks.write.option("compression", "zstd").parquet(folder)
+    chunks = texts.sparkSession.read.parquet(folder)
+
+    def made_of(sizes: tuple[int, ...], part: int, known: np.ndarray) -> np.ndarray:
+        found = chunks.mapInArrow(partial(_hashed, sizes=sizes, part=part, known=known), "hash long, n long")
+        return _bitmap(_summed(found, "hash"))
+
+    single = _summed(chunks.mapInArrow(_words, "lang string, phrase string, hash long, n long"), "lang", "phrase", "hash").checkpoint()
+    pairs = made_of((2,), 1, _bitmap(single))
+    known = pairs | made_of(tuple(range(3, LONGEST + 1)), 2, pairs)
+    found = chunks.mapInArrow(partial(_phrases, known=known), "lang string, phrase string, n long")
+    return single, _summed(found, "lang", "phrase").checkpoint()
+
+
 def _summed(counts: DataFrame, *keys: str) -> DataFrame:
     return counts.groupBy(*keys).agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_COUNT)
 
@@ -145,96 +158,116 @@ def _cuts(hashes: np.ndarray) -> np.ndarray:
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every chunk of every text: lower-case words with one space between them."""
+    """Every chunk of every text: lower-case words, each with a space after it, or a line end before punctuation."""
     for batch in batches:
         for row, _, data, starts in text_chunks(batch):
             words = Words(data, starts, _SEPARATORS)
             if not len(words.begin):
                 continue
-            breaks = np.concatenate(([0], np.cumsum(_BREAKS[data])))
-            piece = np.ones(len(words.begin), bool)
-            piece[1:] = breaks[words.begin[1:]] != breaks[words.end[:-1]]
-            piece[words.first[:-1][np.diff(words.first) > 0]] = True
-            new = piece.copy()
-            new[1:] |= _cuts(words.hashes())[:-1]
+            new = np.zeros(len(words.begin), bool)
+            new[1:] = _cuts(words.hashes())[:-1]
+            new[words.first[:-1][np.diff(words.first) > 0]] = True
             first = np.flatnonzero(new)
-            piece_ends = np.append(np.flatnonzero(piece), len(piece))
-            end = piece_ends[np.searchsorted(piece_ends, first, "right")]
-            end = np.minimum(np.append(first[1:], len(piece)) + LONGEST - 1, end)
-
-            plain, offsets = _spaced(data, words)
             text = np.searchsorted(words.first, first, "right") - 1
-            columns = [batch.column(0).take(pa.array(text + row)), _slices(plain, offsets[first], offsets[end] - 1)]
+            end = np.minimum(np.append(first[1:], len(new)) + LONGEST - 1, words.first[text + 1])
+            plain, offsets = _spaced(data, words)
+            columns = [batch.column(0).take(pa.array(text + row)), _slices(plain, offsets[first], offsets[end])]
             yield pa.RecordBatch.from_arrays(columns, ["lang", "text"])
 
 
 def _spaced(data: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """All words in lower case, each with one space after it, and where each begins."""
+    """All words in lower case, each with one byte after it that tells whether punctuation follows, and where each begins."""
     length = words.end - words.begin
     offsets = np.concatenate(([0], np.cumsum(length + 1)))
-    plain = np.full(offsets[-1], 32, np.uint8)
+    breaks = np.concatenate(([0], np.cumsum(_BREAKS[data])))
+    broken = breaks[np.append(words.begin[1:], len(data))] != breaks[words.end]
+    plain = np.empty(offsets[-1], np.uint8)
+    plain[offsets[1:] - 1] = np.where(broken, 10, 32)
     inside = np.ones(offsets[-1], bool)
     inside[offsets[1:] - 1] = False
     plain[inside] = _LOWER[data[~_SEPARATORS[data]]]
     return plain, offsets
 
 
-def _dictionary(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """Runs of dictionary rows as (langs, data, words, hashes, row of each word, own, weight of each word).
+class _Run(NamedTuple):
+    """Some rows of the dictionary."""
+
+    langs: pa.DictionaryArray
+    data: np.ndarray
+    words: Words
+    hashes: np.ndarray  # per word, other ones in each language
+    row: np.ndarray  # of each word
+    near: np.ndarray  # whether a word and the next one stand together
+    own: np.ndarray  # whether a word belongs to its chunk and not to the next
+    weight: np.ndarray  # how often a word's chunk occurs
 
-    own marks the words that a chunk does not share with its successor. The hashes differ
-    between languages.
-    """
 
+def _dictionary(batches: Iterator[pa.RecordBatch]) -> Iterator[_Run]:
     def gathered() -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
         for batch in batches:
             waiting.append(batch)
             size += batch.nbytes
-            if size > CHUNK_BYTES:
+            if size > RUN_BYTES:
                 yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
                 waiting, size = [], 0
         if waiting:
             yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
 
     for batch in gathered():
-        for start, end, data, starts in text_chunks(batch):
+        for start, end, data, starts in text_chunks(batch, size=RUN_BYTES):
             words = Words(data, starts, _SEPARATORS)
             hashes = words.hashes()
             row = np.repeat(np.arange(end - start), np.diff(words.first))
             cuts = np.concatenate(([0], np.cumsum(_cuts(hashes))))
             own = cuts[:-1] == cuts[words.first[row]]
+            near = (row[:-1] == row[1:]) & (data[words.end[:-1]] == 32)
             langs = batch.column(0).slice(start, end - start).dictionary_encode()
             salts = np.array([int.from_bytes(blake2b(name.encode(), digest_size=8).digest()) for name in langs.dictionary.to_pylist()], np.uint64)
-            hashes = mix(hashes ^ salts[langs.indices.to_numpy()][row])
-            weight = batch.column(2).slice(start, end - start).to_numpy()[row]
-            yield langs, data, words, hashes, row, own, weight
+            hashes = mix(hashes ^ salts[langs.indices.to_numpy()][row]) >> np.uint64(64 - HASH_BITS)
+            yield _Run(langs, data, words, hashes, row, near, own, batch.column(2).slice(start, end - start).to_numpy()[row])
 
 
 def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Weighted words, and under the empty word all words of a language."""
-    for langs, data, words, hashes, row, own, weight in _dictionary(batches):
-        at = np.flatnonzero(own)
-        first, n = _combined(hashes[at], weight[at])
+    for run in _dictionary(batches):
+        at = np.flatnonzero(run.own)
+        first, n = _combined(run.hashes[at], run.weight[at])
         at = at[first]
-        totals = np.bincount(langs.indices.to_numpy()[row[own]], weight[own], minlength=len(langs.dictionary)).astype(np.int64)
+        totals = np.bincount(run.langs.indices.to_numpy()[run.row[run.own]], run.weight[run.own], minlength=len(run.langs.dictionary))
         none = np.zeros(len(totals), np.int64)
         columns = [
-            pa.concat_arrays([langs.take(pa.array(row[at])).dictionary_decode(), langs.dictionary]),
-            _slices(data, np.concatenate([words.begin[at], none]), np.concatenate([words.end[at], none])),
-            pa.array(np.concatenate([hashes[at].view(np.int64), none])),
-            pa.array(np.concatenate([n, totals])),
+            pa.concat_arrays([run.langs.take(pa.array(run.row[at])).dictionary_decode(), run.langs.dictionary]),
+            _slices(run.data, np.concatenate([run.words.begin[at], none]), np.concatenate([run.words.end[at], none])),
+            pa.array(np.concatenate([run.hashes[at].view(np.int64), none])),
+            pa.array(np.concatenate([n, totals.astype(np.int64)])),
         ]
         yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "hash", "n"])
 
 
-def _together(hashes: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(hash of each word with its successor, whether that stands in the same row)."""
-    return mix(hashes[:-1] * np.uint64(3) + hashes[1:]), row[:-1] == row[1:]
+def _keys(run: _Run, size: int) -> np.ndarray:
+    """A hash for each `size` neighbouring words, by their first."""
+    key = run.hashes
+    for k in range(1, size):
+        key = mix(key[:-1] * np.uint64(3) + run.hashes[k:]) >> np.uint64(64 - HASH_BITS)
+    return key
+
+
+def _made_of(run: _Run, size: int, part: int, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(first word, hash) of each phrase of `size` words in which every `part` neighbours are in `known`."""
+    count = max(len(run.hashes) - size + 1, 0)
+    fits = run.own[:count].copy()
+    for k in range(size - 1):
+        fits &= run.near[k : k + count]
+    parts = _in(_keys(run, part), known)
+    for k in range(size - part + 1):
+        fits &= parts[k : k + count]
+    at = np.flatnonzero(fits)
+    return at, _keys(run, size)[at]
 
 
-def _pairs(batches: Iterator[pa.RecordBatch], known: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Weighted hashes of neighbouring words that are both in `known`."""
+def _hashed(batches: Iterator[pa.RecordBatch], sizes: tuple[int, ...], part: int, known: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Weighted hashes of the phrases of these sizes that are made of known parts."""
 
     def summed() -> pa.RecordBatch:
         keys, n = np.concatenate(waiting[0]), np.concatenate(waiting[1])
@@ -242,12 +275,11 @@ def _pairs(batches: Iterator[pa.RecordBatch], known: np.ndarray) -> Iterator[pa.
         return pa.RecordBatch.from_arrays([pa.array(keys[first].view(np.int64)), pa.array(n)], ["hash", "n"])
 
     waiting: tuple[list, list] = ([], [])
-    for _, _, _, hashes, row, own, weight in _dictionary(batches):
-        pair, near = _together(hashes, row)
-        frequent = _in(hashes, known)
-        at = np.flatnonzero(near & own[:-1] & frequent[:-1] & frequent[1:])
-        waiting[0].append(pair[at])
-        waiting[1].append(weight[at])
+    for run in _dictionary(batches):
+        for size in sizes:
+            at, keys = _made_of(run, size, part, known)
+            waiting[0].append(keys)
+            waiting[1].append(run.weight[at])
         if sum(map(len, waiting[0])) > PENDING:
             yield summed()
             waiting = ([], [])
@@ -256,17 +288,11 @@ def _pairs(batches: Iterator[pa.RecordBatch], known: np.ndarray) -> Iterator[pa.
 
 
 def _phrases(batches: Iterator[pa.RecordBatch], known: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Weighted phrases of two words or more whose neighbours are all in `known`."""
-    for langs, data, words, hashes, row, own, weight in _dictionary(batches):
-        pair, near = _together(hashes, row)
-        near &= _in(pair, known)
-        fits, key = own.copy(), hashes
+    """Weighted texts of the known phrases of two words or more."""
+    for run in _dictionary(batches):
         for size in range(2, LONGEST + 1):
-            # The phrase from word k holds if the one that is a word shorter does and its last pair is frequent.
-            fits = fits[: max(len(near) - size + 2, 0)] & near[size - 2 :]
-            key = mix(key[: len(fits)] * np.uint64(3) + hashes[size - 1 :])
-            at = np.flatnonzero(fits)
-            first, n = _combined(key[at], weight[at])
+            at, keys = _made_of(run, size, size, known)
+            first, n = _combined(keys, run.weight[at])
             at = at[first]
-            columns = [langs.take(pa.array(row[at])).dictionary_decode(), _slices(data, words.begin[at], words.end[at + size - 1]), pa.array(n)]
-            yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "n"])
+            texts = _slices(run.data, run.words.begin[at], run.words.end[at + size - 1])
+            yield pa.RecordBatch.from_arrays([run.langs.take(pa.array(run.row[at])).dictionary_decode(), texts, pa.array(n)], ["lang", "phrase", "n"])

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +28,22 @@ def prepare(spark: SparkSession) -> None:
         spark.conf.set(setting, str(BATCH_ROWS))
 
 
+@contextmanager
+def short_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Remove a query's shuffle files as soon as it ends, for steps that each write their result.
+
+    Spark else keeps them until the driver collects garbage, so the disk fills with every
+    step. A step run twice would have to make them anew.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def sized(small: DataFrame) -> DataFrame:
     """`small`, computed once and marked for broadcast if it has at most BROADCAST_ROWS rows.
 

@@ -79,8 +79,10 @@ class Words:
         return self._spans.hashes(self.begin, end)
 
 
-def text_chunks(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Cut a batch into runs of rows with about CHUNK_BYTES of text: (first row, end row, bytes, starts).
+def text_chunks(
+    batch: pa.RecordBatch, column: str = "text", size: int = CHUNK_BYTES
+) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Cut a batch into runs of rows with about `size` bytes of text: (first row, end row, bytes, starts).
 
     A null text counts as empty. A single longer text makes a run of its own, whole.
     """
@@ -95,7 +97,7 @@ def text_chunks(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[i
     data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.empty(0, np.uint8)
     row = 0
     while row < len(texts):
-        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + CHUNK_BYTES, "right")) - 1)
+        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1)
         yield row, end, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row]
         row = end
 
