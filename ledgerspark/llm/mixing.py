@@ -17,9 +17,10 @@ import heapq
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerspark.functions.ranking import with_position
 from ledgerspark.llm.rows import KEY, keyed, prepare, sized
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -27,7 +28,6 @@ WEIGHTS = (5.0, 2.0, 1.0)
 MOST_REPEATS = 3
 BLOCK_WORDS = 16
 SHARD_ROWS = 5000
-MOST_SOURCES = 1_000_000
 
 
 def apportion(weights: np.ndarray, blocks: int) -> np.ndarray:
@@ -57,21 +57,6 @@ def apportion(weights: np.ndarray, blocks: int) -> np.ndarray:
     return given
 
 
-def targets(sizes: np.ndarray, weights: np.ndarray, most_repeats: int = MOST_REPEATS) -> np.ndarray:
-    """Share sum(sizes) by weight; a target stops at `most_repeats` times its size and the excess is shared anew."""
-    sizes, weights = np.asarray(sizes, np.float64), np.asarray(weights, np.float64)
-    out, full, left = np.zeros(len(sizes)), np.zeros(len(sizes), bool), sizes.sum()
-    while not full.all():
-        share = np.where(full, 0, left * weights / weights[~full].sum())
-        over = ~full & (share > most_repeats * sizes)
-        if not over.any():
-            return np.where(full, out, share)
-        out[over] = most_repeats * sizes[over]
-        left -= out[over].sum()
-        full |= over
-    return out
-
-
 def mix_sources(
     documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_repeats: int = MOST_REPEATS, seed: int = 0
 ) -> DataFrame:
@@ -96,7 +81,7 @@ def _mixed(documents: DataFrame, keys: list[str], weights: tuple[float, ...], mo
     ).checkpoint()
     shares = _shares(rows, weights, most_repeats)
     shards = F.ceil(F.col("documents") / SHARD_ROWS).cast("int")
-    dealt = rows.join(F.broadcast(shares), F.col("source").eqNullSafe(F.col("name"))).withColumn(
+    dealt = rows.join(sized(shares), F.col("source").eqNullSafe(F.col("name"))).withColumn(
         "shard", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "size"), shards).cast("int")
     )
     sums = dealt.groupBy("name", "shard").agg(F.sum("size").alias("words"), F.first("blocks").alias("blocks"))
@@ -114,19 +99,38 @@ def _mixed(documents: DataFrame, keys: list[str], weights: tuple[float, ...], mo
 
 
 def _shares(rows: DataFrame, weights: tuple[float, ...], most_repeats: int) -> DataFrame:
-    """Per source its size, target and number of blocks. Sources are a short list, set by people."""
-    sums = rows.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("documents"))
-    found = sums.limit(MOST_SOURCES + 1).collect()
-    if len(found) > MOST_SOURCES:
-        raise ValueError(f"more than {MOST_SOURCES} sources: group them before mixing")
-    found.sort(key=lambda r: (r.source is None, r.source or ""))
-    sizes = np.array([r["size"] for r in found], np.float64)
-    target = targets(sizes, np.resize(weights, len(found)), most_repeats)
-    blocks = apportion(target, round(target.sum() / BLOCK_WORDS))
-    table = [
-        (r.source, int(r["size"]), r.documents, float(t), int(b)) for r, t, b in zip(found, target, blocks)
-    ]
-    return rows.sparkSession.createDataFrame(table, "name string, source_size long, documents long, target double, blocks long")
+    """Per source its size, documents, target and number of blocks.
+
+    Blocks are rounded from the targets with the block size as divisor, which is the
+    apportionment by highest quotients for as many blocks as come out in all.
+    """
+    sums = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
+    placed = with_position(sums, [F.col("source").isNull(), F.col("source")], name="_at")
+    weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), ((F.col("_at") - 1) % len(weights) + 1).cast("int"))
+    most = (F.col("source_size") * most_repeats).cast("double").alias("most")
+    sources = placed.select(F.col("source").alias("name"), "source_size", "documents", weight.alias("weight"), most).checkpoint()
+    target = F.least(F.col("weight") * _level(sources), "most")
+    return sources.select("name", "source_size", "documents", target.alias("target")).withColumn(
+        "blocks", F.floor(F.col("target") / BLOCK_WORDS + 0.5)
+    )
+
+
+def _level(sources: DataFrame) -> float:
+    """The words per unit of weight at which all targets together keep the corpus' size.
+
+    Sources that reach their `most` leave the rest to the others, which lifts the level and
+    may fill more sources, until it stays.
+    """
+    level = 0.0
+    while True:
+        full = F.col("weight") * level > F.col("most")
+        row = sources.agg(
+            F.sum("source_size").alias("words"), F.sum(F.when(full, F.col("most"))).alias("given"), F.sum(F.when(~full, F.col("weight"))).alias("open")
+        ).first()
+        risen = ((row.words or 0) - (row.given or 0)) / row.open if row.open else level
+        if risen <= level:
+            return level
+        level = risen
 
 
 def _quotas(shards: pd.DataFrame) -> pd.DataFrame:
@@ -136,22 +140,13 @@ def _quotas(shards: pd.DataFrame) -> pd.DataFrame:
 
 
 def mixed_documents(documents: DataFrame) -> DataFrame:
-    """The mix itself, with the columns of `documents`: a row for each time a text is taken.
+    """The mix itself, with the columns of `documents`: a whole row for each time a text is taken.
 
-    Where the mix takes only a part, the row holds the text's first words and n_chars
-    is their length. Documents of which nothing is taken are left out.
+    Where the mix would take a part of a text, the text is taken whole if that part is at
+    least half of it, else left. Documents of which nothing is taken are left out.
     """
     rows = keyed(documents)
-    found = _mixed(rows, [KEY], WEIGHTS, MOST_REPEATS, 0).where("taken > 0").select(F.col(KEY).alias("_taken_row"), "size", "taken")
-    parts = F.sequence(F.lit(1).cast("long"), F.ceil(F.col("taken") / F.greatest("size", F.lit(1))))
-    copies = found.withColumn("_copy", F.explode(parts)).withColumn("_words", F.least("size", F.col("taken") - (F.col("_copy") - 1) * F.col("size")))
-    joined = rows.join(sized(copies), F.col(KEY) == F.col("_taken_row"))
-    cut = F.col("_words") < F.col("size")
-    return joined.withColumn("text", F.when(cut, _first_words(F.col("text"), F.col("_words"))).otherwise(F.col("text"))).withColumn(
-        "n_chars", F.when(cut, F.length("text")).otherwise(F.col("n_chars")).cast(dict(documents.dtypes)["n_chars"])
-    ).select(documents.columns)
-
-
-def _first_words(text: Column, n: Column) -> Column:
-    words = F.split(text, r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
-    return F.array_join(F.slice(words, F.lit(1), n.cast("int")), "")
+    times = F.floor(F.col("taken") / F.greatest("size", F.lit(1)) + 0.5).cast("int")
+    found = _mixed(rows, [KEY], WEIGHTS, MOST_REPEATS, 0).select(F.col(KEY).alias("_taken_row"), times.alias("_times")).where("_times > 0")
+    taken = rows.join(sized(found), F.col(KEY) == F.col("_taken_row"))
+    return taken.withColumn("_time", F.explode(F.sequence(F.lit(1), "_times"))).select(documents.columns)

@@ -24,7 +24,7 @@ from ledgerspark.llm.labels import labelled_sample
 from ledgerspark.llm.rows import KEY, keyed, prepare, without
 from ledgerspark.llm.words import NON_ALPHANUMERIC, Words, members, shingles, text_chunks
 
-SAMPLE_ROWS = 4000
+SAMPLE_ROWS = 8000
 GRADES = 4
 MOST_FEATURES = 4096
 LEAST_Z = 5.0
@@ -47,7 +47,7 @@ def toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
     is taken from `id_column`; labels always belong to a doc_id.
     """
     prepare(documents.sparkSession)
-    sample = labelled_sample(documents, labels, "toxic", sample_rows).select("doc_id", "text", "label")
+    sample = labelled_sample(documents, labels, "toxic", sample_rows, distinct=True).select("doc_id", "text", "label")
     model = fit(sample.mapInArrow(_features, "label int, copies array<long>, features array<long>").toArrow())
     texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return texts.mapInArrow(partial(_score, model=model), "doc_id long, severity double, toxic boolean")

@@ -160,11 +160,23 @@ def test_sources_come_near_their_targets(spark, texts):
         target[r.source] = r.target
         assert 0 <= r.taken <= 3 * r["size"]
     order = sorted(size, key=lambda s: (s is None, s or ""))
-    assert [target[s] for s in order] == pytest.approx(mixing.targets([size[s] for s in order], [5, 2, 1, 5]).tolist())
+    weight, expected = dict(zip(order, [5, 2, 1, 5])), {}
+    while len(expected) < len(order):
+        rest = {s: (sum(size.values()) - sum(expected.values())) * weight[s] for s in order if s not in expected}
+        share = {s: r / sum(weight[o] for o in rest) for s, r in rest.items()}
+        expected |= {s: 3 * size[s] for s, words in share.items() if words > 3 * size[s]} or share
+    assert target == pytest.approx(expected)
     assert all(abs(taken[s] - target[s]) <= mixing.BLOCK_WORDS for s in order)
-    mixed = mixing.mixed_documents(documents(spark, texts))
-    assert mixed.columns == documents(spark, texts).columns
-    assert mixed.agg(F.sum(F.regexp_count("text", F.lit(mixing.WORD)))).first()[0] == sum(taken.values())
+
+
+def test_the_mix_holds_whole_texts(spark, texts):
+    rows = documents(spark, texts).withColumn("size", F.lit("an extra column"))
+    taken = {r.doc_id: r.taken / max(r["size"], 1) for r in mixing.mix_sources(documents(spark, texts)).collect()}
+    mixed = mixing.mixed_documents(rows)
+    found = mixed.collect()
+    assert mixed.columns == rows.columns and all(r.text == texts[r.doc_id] and r.n_chars == len(r.text) for r in found)
+    found = [r.doc_id for r in found]
+    assert {k: found.count(k) for k in taken} == {k: int(times + 0.5) for k, times in taken.items()}
 
 
 def test_personal_data_matches_plain_patterns(spark):
@@ -278,9 +290,11 @@ def labelled(spark, data_dir):
     return [spark.read.parquet(os.path.join(root, f"{name}.parquet")) for name in ("documents", "labels")]
 
 
-def test_toxic_documents_score_higher(labelled):
-    rows = toxicity.toxicity(*labelled).join(labelled[1].withColumnRenamed("toxic", "known"), "doc_id").collect()
-    assert sum(r.toxic for r in rows if r.known == 1) >= 0.6 * sum(r.known == 1 for r in rows)
+def test_toxicity_is_found_on_unseen_labels(spark, data_dir):
+    docs, labels = (spark.read.parquet(os.path.join(data_dir, "sf0.1", f"{name}.parquet")) for name in ("documents", "labels"))
+    unseen = F.crc32(F.col("doc_id").cast("string")) % 4 == 1
+    rows = toxicity.toxicity(docs, labels.where(~unseen)).join(labels.where(unseen).withColumnRenamed("toxic", "known"), "doc_id").collect()
+    assert sum(r.toxic for r in rows if r.known == 1) >= 0.9 * sum(r.known == 1 for r in rows) > 0
     assert sum(r.toxic for r in rows if r.known == 0) <= 0.01 * len(rows)
 
 
