@@ -61,6 +61,7 @@ def body(name: str, type_: str = "string") -> Column:
 class Resolved:
     table: DataFrame
     outcomes: DataFrame
+    applied: DataFrame  # the applied changes in order o, with the id and the new values of their row
 
 
 def _resolve(
@@ -123,9 +124,8 @@ def _resolve(
 
     applied = outcomes.where(F.col("outcome") == "applied")
     killed = applied.where(F.col("action") == "delete").select("id").distinct()
-    changed_rows = status.where(F.col("action").isin("insert", "update")).join(
-        applied.select("change_id"), "change_id", "left_semi"
-    )
+    done = status.join(applied.select("change_id"), "change_id", "left_semi")
+    changed_rows = done.where(F.col("action").isin("insert", "update"))
     last = changed_rows.groupBy("id").agg(F.max_by(F.struct(*values), "o").alias("_new"))
     inserted = changed_rows.where(F.col("action") == "insert").select("id", *kept)
     # The table is read once (no self-join on id), and only the edited ids meet ``last``.
@@ -136,7 +136,7 @@ def _resolve(
     )
     new_rows = last.join(inserted, "id").select("id", *[F.col(f"_new.{v}").alias(v) for v in values], *kept)
     result = merged.unionByName(new_rows).join(killed, "id", "left_anti").select(*table.columns)
-    return Resolved(result, outcomes)
+    return Resolved(result, outcomes, done.select("change_id", "o", "action", "id", *values))
 
 
 def _evaluate(base, log, top, values, guard, conflicts, unique_name) -> DataFrame:
@@ -253,7 +253,7 @@ def apply_buyer_changes(buyers: DataFrame, changes: DataFrame, offline: DataFram
     outcomes = resolved.outcomes.withColumn(
         "outcome", F.when(F.col("outcome") == "blocked", F.lit("refused")).otherwise(F.col("outcome"))
     )
-    return Resolved(resolved.table, outcomes)
+    return Resolved(resolved.table, outcomes, resolved.applied)
 
 
 def apply_offline_sale_changes(sales: DataFrame, changes: DataFrame, books: DataFrame, buyers: DataFrame) -> Resolved:

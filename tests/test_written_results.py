@@ -8,6 +8,7 @@ import pytest
 
 from ledgerspark.operators.changes import PURGE_TOKEN
 from ledgerspark.plans import maintenance, refresh, reports
+from ledgerspark.sources.history import read_version
 from ledgerspark.sources.snapshots import versions
 from ledgerspark.sources.tables import SCHEMAS, scan_table
 from ledgerspark.streaming.totals import KEPT_VERSIONS, read_daily_cash, start_daily_cash
@@ -88,7 +89,7 @@ def test_purge_writes_empty_tables(spark, root, tmp_path):
     for confirm, left in ((PURGE_TOKEN, 0), ("no", 2)):
         target = str(tmp_path / confirm)
         maintenance.write_purged_tables(spark, root, target, confirm)
-        assert scan_table(spark, target, "offline_sales").count() == scan_table(spark, target, "offline_buyers").count() == left
+        assert [read_version(spark, target, name).count() for name in ("offline_sales", "offline_buyers")] == [left, left]
 
 
 def test_a_stream_keeps_its_last_versions_only(spark, tmp_path):
