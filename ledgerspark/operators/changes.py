@@ -9,19 +9,19 @@ order is a window over the record's own changes: the first effective delete
 ends it, updates before that replace its values, and the last applied update
 wins. Names of books and buyers must stay unique ignoring case and accents,
 which links records: whether a rename is accepted depends on the names other
-records hold at that moment. Because every change depends only on earlier
-changes, the outcomes are found as a fixed point: start by assuming no name
-conflicts, derive every record's name intervals from the changes then
-accepted, reject the changes that hit another record's interval, and repeat
-until the rejected set no longer changes. Each round is a few joins; after
-round k at least the first k changes are final, and in practice two or three
-rounds settle a batch.
+records hold at that moment. So changes are grouped by the records and names
+that tie them together, and each group is replayed in order. Ids of new rows
+depend on how many inserts before them were accepted, over all groups: they
+are first given as if all were, and the replay is repeated with the right ids
+until the rejected set no longer changes. In practice two rounds settle a batch.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,7 +29,8 @@ from ledgerspark.functions.dates import parse_iso_date
 from ledgerspark.functions.numbers import line_total, read_decimal, read_id, read_int
 from ledgerspark.functions.ranking import with_position
 from ledgerspark.functions.text import ci_ai
-from ledgerspark.session import ensure_checkpoint_dir, work_dir
+from ledgerspark.operators.components import components
+from ledgerspark.session import ensure_checkpoint_dir, ship_package, work_dir
 
 PAYMENT_STATUSES = ("Lunas", "Belum Lunas")
 CASH_TYPES = ("debit", "kredit")
@@ -81,6 +82,7 @@ def _resolve(
     """
     spark = table.sparkSession
     ensure_checkpoint_dir(spark)
+    ship_package(spark)
     kept = list(kept)
     base = table.select("id", *values)
     # Inputs every round reads: the largest id, the change log and the delete guard
@@ -180,42 +182,44 @@ def _evaluate(base, log, top, values, guard, conflicts, unique_name) -> DataFram
     candidates = ev.where(sets_name).select(
         "change_id", F.coalesce(F.col("id"), -F.col("change_id")).alias("id"), "o", ci_ai("name").alias("key")
     )
-    # Name intervals: the table's names from ordinal 0, then every accepted rename or insert.
-    # Only names some change asks for can conflict, so the table contributes just those rows
-    # (a semi-join on the change keys) and a round costs the batch's size, not the table's.
-    # Dropping a record's first interval leaves the later ones as they are.
-    table_names = base.select("id", F.lit(0).cast("bigint").alias("start"), ci_ai("name").alias("key")).join(
-        candidates.select("key"), "key", "left_semi"
-    )
-    name_events = table_names.unionByName(
-        ev.where(sets_name & ~F.col("_c")).select("id", F.col("o").alias("start"), ci_ai("name").alias("key"))
-    )
-    kills = ev.where(F.col("_kill").isNotNull()).select("id", "_kill").distinct()
-    w = Window.partitionBy("id").orderBy("start")
-    intervals = name_events.join(kills, "id", "left").select(
-        "id", "key", "start", F.coalesce(F.lead("start").over(w), F.col("_kill")).alias("end")
-    )
-    hits = _held_by_others(candidates, intervals).withColumn("conflict", F.lit(True))
-    return ev.join(hits, "change_id", "left").withColumn("conflict", F.coalesce("conflict", F.lit(False)))
+    hits = _name_conflicts(base, candidates, ev.where(F.col("_kill").isNotNull()).select("id", F.col("_kill").alias("o")).distinct())
+    return ev.join(hits.withColumn("conflict", F.lit(True)), "change_id", "left").withColumn("conflict", F.coalesce("conflict", F.lit(False)))
 
 
-def _held_by_others(candidates: DataFrame, intervals: DataFrame) -> DataFrame:
+def _name_conflicts(base: DataFrame, candidates: DataFrame, deleted: DataFrame) -> DataFrame:
     """change_id of each candidate (change_id, id, o, key) whose name another record holds at ``o``.
 
-    One sweep per name instead of a join on it: with the ends (-1), requests (0) and
-    starts (+1) of a name in order, a running sum tells how many records hold it at a
-    request, and the same sum over the record's own intervals is taken off. Many
-    requests for one name cost their sorting, not their pairs.
+    Whether a name is free depends on the renames before. Records and names that requests
+    tie together form a group, and each group's requests are replayed in order, so a chain
+    of renames that wait for each other is settled at once. Only names that some request
+    asks for matter, so this costs the batch's size and not the table's.
     """
-    def marks(rows: DataFrame, at: str, phase: int) -> DataFrame:
-        change = F.col("change_id") if phase == 0 else F.lit(None).cast("bigint")
-        return rows.select("key", "id", F.col(at).alias("at"), F.lit(phase).alias("phase"), change.alias("change_id"))
-
-    ended = marks(intervals.where(F.col("end").isNotNull()), "end", -1)
-    line = ended.unionByName(marks(candidates, "o", 0)).unionByName(marks(intervals, "start", 1))
-    upto = [Window.partitionBy(*who).orderBy("at", "phase").rowsBetween(Window.unboundedPreceding, Window.currentRow) for who in (["key"], ["key", "id"])]
-    held = line.select("change_id", F.sum("phase").over(upto[0]).alias("by_all"), F.sum("phase").over(upto[1]).alias("by_itself"))
-    return held.where("change_id is not null and by_all > by_itself").select("change_id")
+    names = candidates.groupBy("key").agg(F.min("change_id").alias("name"))
+    asked = candidates.join(names, "key").select("change_id", "id", "o", "name")
+    none = F.lit(None).cast("bigint")
+    held = base.select("id", ci_ai("name").alias("key")).join(names, "key").select(none.alias("change_id"), "id", F.lit(0).cast("bigint").alias("o"), "name")
+    events = asked.union(held).checkpoint()
+    # Records have even numbers and names odd ones.
+    record = F.col("id") * 2
+    groups = components(events.select(record, F.col("name") * 2 + 1))
+    events = events.union(deleted.select(none, "id", "o", none))
+    return events.join(groups, record == F.col("node")).groupBy("component").applyInPandas(_taken_names, "change_id long")
+
+
+def _taken_names(events: pd.DataFrame) -> pd.DataFrame:
+    """Replay one group: a request is refused if another record has the name, else the record takes it."""
+    holders, name_of, refused = defaultdict(set), {}, []
+    events = events.sort_values("o", kind="stable")
+    columns = (events[c].astype("Int64").astype(object) for c in ("change_id", "id", "name"))
+    for change, record, name in zip(*columns):
+        if name is not pd.NA and change is not pd.NA and holders[name] - {record}:
+            refused.append(change)
+            continue
+        holders[name_of.pop(record, None)].discard(record)
+        if name is not pd.NA:
+            holders[name].add(record)
+            name_of[record] = name
+    return pd.DataFrame({"change_id": pd.Series(refused, dtype="int64")})
 
 
 # Per-table rules
