@@ -9,8 +9,9 @@ the core of the article. The article is the <article> or <main> around the core,
 the core with the neighbours that reach the threshold too. Elements that can hold no article text (scripts, forms, navigation and the
 like) are left out before anything is counted.
 
-A class, id or role such as "sidebar" or "discussion" is only evidence. It counts for
-nothing on a heading and on an element that holds the article or most of the page's
+A class, id or role such as "sidebar" or "comment-list" is only evidence, and only if it
+holds no other words: "share-price" or "login-shell" are subjects. It counts for nothing
+inside a line of text, on a heading and on an element that holds the article or most of the page's
 unlinked text. Other elements named so cannot be the article; inside it their density
 decides, except for adverts, comments and the like, which can be as dense as an article.
 """
@@ -19,6 +20,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -33,13 +35,14 @@ from ledgerspark.llm.rows import prepare
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose text is never article text.
 NO_TEXT = set(
-    "applet audio button canvas datalist dialog embed fieldset footer form head iframe input label map math menu "
+    "annotation applet audio button canvas datalist dialog embed fieldset footer form head iframe input label map menu "
     "meter nav noscript object option progress script select style svg template textarea title video aside".split()
 )
 # Elements that stay inside a line of text; all others start and end a block.
 INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span "
-    "strike strong sub sup time tt u var wbr".split()
+    "strike strong sub sup time tt u var wbr "
+    "math mfrac mi mn mo mover mroot mrow ms msqrt mstyle msub msubsup msup mtext munder munderover semantics".split()
 )
 # Words in a class, id or role that hint at no article text.
 BOILERPLATE = set(
@@ -48,11 +51,19 @@ BOILERPLATE = set(
     "navigation newsletter notice notices notification overlay pagination paywall popup promo promotion recommended "
     "related replies search share sharing sidebar signup skip social sponsor sponsored subscribe subscription toolbar".split()
 )
-# Those of them that, at the start of a name, mean text of others at any density.
+# Words that say no more than which part of a page is meant, as in "comment-list".
+LAYOUT = set(
+    "area author bar block body bottom box button card center column container content count entry field frame group head "
+    "heading icon inline inner input is item items js label large layer layout left link links list main meta middle mobile "
+    "module outer page panel part post reader readers right row section site slot small space text thread title top unit user "
+    "users view widget wrap wrapper zone".split()
+)
+# Those of BOILERPLATE that, at the start of a name, mean text of others at any density.
 FOREIGN = set(
     "ad ads advert advertisement advertisements adverts comment comments consent cookie cookies disqus gdpr login "
     "newsletter paywall popup promo replies sponsor sponsored subscribe subscription".split()
 )
+NAMING = BOILERPLATE | LAYOUT | {"header"}
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 # Share of the article's density from which a part with such a name is text of the article.
 LEAST_SHARE = 0.1
@@ -103,6 +114,7 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self._parent, self._tags, self._first, self._end = [-1], ["html"], [0], [0]
         self._open = [0]
+        self._count: Counter[str] = Counter()  # open elements by tag
         self._skipped: list[str] = []
         # Elements whose names hint at no article text, and whether that is text of others; elements named as the article.
         self._hinted: dict[int, bool] = {}
@@ -133,6 +145,7 @@ class Page(HTMLParser):
         self._first.append(len(self._text))
         self._end.append(0)
         self._open.append(len(self._tags) - 1)
+        self._count[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -146,9 +159,11 @@ class Page(HTMLParser):
                     self._text.append(None)
                 return
             # The end of an element around the skipped one ends that too.
-            if tag in INLINE or tag == "p" or tag not in (self._tags[k] for k in self._open[1:]):
+            if tag in INLINE or tag == "p" or not self._count[tag]:
                 return
             self._skipped.clear()
+        if not self._count[tag]:
+            return
         for depth in range(len(self._open) - 1, 0, -1):
             if self._tags[self._open[depth]] == tag:
                 self._close(depth)
@@ -162,6 +177,8 @@ class Page(HTMLParser):
         ends, within = CLOSES.get(tag, (set(), set()))
         if tag not in INLINE:
             ends, within = ends | {"p"}, within | {"table", "td", "th", "button", "object"}
+        if not any(self._count[name] for name in ends):
+            return
         for depth in range(len(self._open) - 1, 0, -1):
             name = self._tags[self._open[depth]]
             if name in ends:
@@ -175,10 +192,11 @@ class Page(HTMLParser):
             if self._tags[k] not in INLINE:
                 self._text.append(None)
             self._end[k] = len(self._text)
+            self._count[self._tags[k]] -= 1
         del self._open[depth:]
 
     def _in_article(self) -> bool:
-        return any(self._tags[k] in ("article", "main") for k in self._open)
+        return self._count["article"] + self._count["main"] > 0
 
     def _has_no_text(self, tag: str, named: dict[str, str]) -> bool:
         if tag in ("html", "body", "article", "main"):
@@ -191,9 +209,10 @@ class Page(HTMLParser):
         """Note what the names of the element that starts now say about it."""
         if named.get("id") in ("article", "content", "main") or named.get("role") in ("article", "main"):
             self._titled.append(len(self._tags))
-        if tag in HEADINGS or tag in ("html", "body", "article", "main"):
+        if tag in HEADINGS or tag in INLINE or tag in ("html", "body", "article", "main"):
             return
         names = [_WORD.findall(name) for key in ("class", "id", "role") for name in named.get(key, "").lower().split()]
+        names = [name for name in names if NAMING.issuperset(name)]
         words = {word for name in names for word in name}
         if not BOILERPLATE.isdisjoint(words) or "header" in words and not self._in_article():
             self._hinted[len(self._tags)] = any(name and name[0] in FOREIGN for name in names)

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import time
 import zlib
 
 import numpy as np
@@ -284,6 +285,25 @@ def test_lists_of_linked_sources_stay_and_menus_go(tag):
     assert main_text.article(html) == "\n".join(["Title", *first, *names[0], *second, "Sources", *names[1]])
 
 
+@pytest.mark.parametrize("name", ["login-shell", "ad-astra", "popup-books", "share-price", "search-engine", "form-of-verb"])
+def test_subjects_are_no_names_of_page_parts(name):
+    text = [f"{word} paragraph about the subject, which goes on for quite a few words. " * 4 for word in ("First", "Second", "Last")]
+    advert, remark = "Buy this made-up thing today, it is cheap and it is good. " * 5, "I think that this is quite wrong. " * 9
+    html = (
+        f'<body><article><h1>Title</h1><p>{text[0]}</p><section class="{name}"><p>{text[1]}</p></section><p class="{name}">Short.</p>'
+        f'<pre>x = 1 <span class="comment"># one</span></pre><div class="ad">{advert}</div><p>Let <math><mi>a</mi><mo>=</mo><mn>2</mn></math> be.</p>'
+        f'<p>{text[2]}</p><div class="comment-list"><p>{remark}</p></div></article></body>'
+    )
+    expected = ["Title", text[0], text[1], "Short.", "x = 1 # one", "Let a=2 be.", text[2]]
+    assert main_text.article(html) == "\n".join(t.strip() for t in expected)
+
+
+def test_many_unclosed_tags_take_linear_time():
+    start = time.process_time()
+    assert main_text.article("<body>" + "<b>x " * 100_000 + "<p>y</b></i>" * 1000).startswith("x x")
+    assert time.process_time() - start < 20
+
+
 @pytest.fixture(scope="module")
 def labelled(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
