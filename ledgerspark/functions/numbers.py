@@ -21,6 +21,11 @@ def read_decimal(c: Column | str, type_: str = MONEY) -> Column:
     return F.when(s.rlike(PLAIN_NUMBER), s.try_cast(type_))
 
 
+def is_number(c: Column | str) -> Column:
+    """Whether the text is a plain decimal number of any size; NULL for NULL."""
+    return strip_ws(c).rlike(PLAIN_NUMBER)
+
+
 def read_truncated_int(c: Column | str) -> Column:
     """A plain decimal number truncated toward zero ('2.9' gives 2); NULL if unreadable."""
     s = strip_ws(c)

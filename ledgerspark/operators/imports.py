@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.dates import as_timestamp, ntz, parse_transfer_date
-from ledgerspark.functions.numbers import MONEY, line_total, read_decimal, read_truncated_int
+from ledgerspark.functions.numbers import MONEY, is_number, line_total, read_decimal, read_truncated_int
 from ledgerspark.functions.ranking import with_position
 from ledgerspark.functions.text import ci_ai
 from ledgerspark.sources.workbooks import (
@@ -329,8 +329,9 @@ def import_summary(outcomes: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def _sales_columns() -> list[Column]:
-    qty = read_truncated_int(field("Jumlah"))
-    base_ok = filled("Nama Pembeli") & filled("Nama Kitab") & filled("Jumlah") & qty.isNotNull()
+    # A number too large for a quantity passes here; its total is then over the limit.
+    qty, readable = read_truncated_int(field("Jumlah")), F.coalesce(is_number(field("Jumlah")), F.lit(False))
+    base_ok = filled("Nama Pembeli") & filled("Nama Kitab") & filled("Jumlah") & readable
     return [
         "file_id",
         "row_no",
@@ -344,7 +345,7 @@ def _sales_columns() -> list[Column]:
         F.when(~filled("Nama Pembeli"), F.lit("Nama Pembeli kosong"))
         .when(~filled("Nama Kitab"), F.lit("Nama Kitab kosong"))
         .when(~filled("Jumlah"), F.lit("Jumlah kosong"))
-        .when(qty.isNull(), F.lit("Jumlah tidak valid"))
+        .when(~readable, F.lit("Jumlah tidak valid"))
         .alias("base_reason"),
     ]
 

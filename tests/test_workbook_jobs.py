@@ -98,3 +98,12 @@ def test_outcomes_add_up_to_the_rows_of_each_file(staged, books, buyers):
     assert rows(imports.import_outcome_counts(staged, books)) == [(3, "offline_sales", 4, 1, 3), (4, "online_sales", 5, 3, 2), (7, "online_sales", 1, 0, 1)]
     rejects = [(r[0], r[1], r[3]) for r in rows(imports.master_import_rejects(staged))]
     assert rejects == [(1, 3, "Harga tidak valid"), (1, 4, "Harga tidak valid"), (1, 5, "Nama kosong")]
+
+
+def test_a_quantity_of_any_size_is_a_number(spark, books, buyers):
+    upload = sheet(9, "offline_sales", SALES, ("Eka", "alpha", "9000000000"), ("Fitri", "alpha", "9e9"))
+    staged = spark.createDataFrame(upload, SCHEMAS["workbook_rows"])
+    assert [r.name for r in imports.resolve_buyers(staged, buyers).collect()] == ["Eka"]
+    assert rows(imports.import_outcome_counts(staged, books)) == [(9, "offline_sales", 2, 1, 1)]
+    reasons = {r.row_no: r.reason for r in imports.offline_import_rejects(staged, books).collect()}
+    assert reasons == {2: "Total Harga melebihi batas", 3: "Jumlah tidak valid"}
