@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.session import ship_package, work_dir
-from ledgerspark.sources.tables import Tables
+from ledgerspark.sources.tables import Tables, table_path
 from ledgerspark.streaming import intake, totals
 
 
@@ -32,6 +32,8 @@ def streaming_order_intake(spark: SparkSession, root: str) -> DataFrame:
     ship_package(spark)
     t = Tables(spark, root)
     base = work_dir(spark, "order-intake")
-    q = intake.start_order_intake(spark, root, t.books, t.offline_buyers, f"{base}/out", f"{base}/checkpoint")
+    store = f"{base}/store"
+    intake.create_store(spark, store, {name: table_path(spark, root, name) for name in intake.SALES.values()})
+    q = intake.start_order_intake(spark, root, t.books, t.offline_buyers, store, f"{base}/checkpoint")
     q.awaitTermination()
-    return intake.read_intake_lines(spark, f"{base}/out")
+    return intake.read_intake_lines(spark, store)

@@ -1,7 +1,7 @@
 """Tables that keep their past: whole copies, change files beside them, and commits.
 
 A store is a folder that holds several tables. A table begins as a whole copy, which may
-lie anywhere. Edits are written as small files of changed rows, and reading merges them
+lie anywhere. New rows and edits are written as small files beside it, and reading merges them
 over the copy, so an edit of ten rows writes ten rows. Every write ends with a commit: a
 list of all files that count, for all tables at once. Files without a commit do not
 count, so a write that stops midway leaves every table as it was.
@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from ledgerspark.sources.snapshots import read_latest, versions, write_version
 
-COMMIT = "name string, path string, whole boolean, version bigint"
+COMMIT = "name string, path string, kind string, version bigint"
+WHOLE, NEW, EDITED = "whole", "new", "edited"  # what a file holds: a whole table, more rows of it, changed rows
 
 
 def _files(spark: SparkSession, store: str) -> list:
@@ -51,7 +52,13 @@ def replace_tables(spark: SparkSession, store: str, tables: dict[str, DataFrame
     """
     version = latest_version(spark, store) + 1 if version is None else version
     paths = {name: rows if isinstance(rows, str) else _written(rows, store, name) for name, rows in tables.items()}
-    _commit(spark, store, [(name, path, True, version) for name, path in paths.items()])
+    _commit(spark, store, [(name, path, WHOLE, version) for name, path in paths.items()])
+
+
+def append_rows(spark: SparkSession, store: str, tables: dict[str, DataFrame]) -> None:
+    """Add rows with new ids to several tables at once, as the next version."""
+    version = latest_version(spark, store) + 1
+    _commit(spark, store, [(name, _written(rows, store, name), NEW, version) for name, rows in tables.items()])
 
 
 def append_edits(spark: SparkSession, store: str, edits: dict[str, DataFrame]) -> None:
@@ -69,28 +76,35 @@ def append_edits(spark: SparkSession, store: str, edits: dict[str, DataFrame]) -
             continue
         if first <= before:
             raise ValueError(f"{name}: version {first} is not newer than {before}")
-        added.append((name, path, False, last))
+        added.append((name, path, EDITED, last))
     if added:
         _commit(spark, store, added)
 
 
 def read_edits(spark: SparkSession, store: str, name: str) -> DataFrame | None:
     """All stored changed rows of a table, None if there are none."""
-    paths = [f.path for f in _files(spark, store) if f.name == name and not f.whole]
+    paths = [f.path for f in _files(spark, store) if f.name == name and f.kind == EDITED]
     return spark.read.parquet(*paths) if paths else None
 
 
 def read_version(spark: SparkSession, store: str, name: str, version: int | None = None) -> DataFrame:
     """A table as of `version`, by default the newest. Its unchanged rows are read without a shuffle
     as long as the changed ids are few enough to broadcast."""
-    wholes = [f for f in _files(spark, store) if f.name == name and f.whole and (version is None or f.version <= version)]
+    files = [f for f in _files(spark, store) if f.name == name]
+    wholes = [f for f in files if f.kind == WHOLE and (version is None or f.version <= version)]
     if not wholes:
         raise ValueError(f"{store} has no {name} as of version {version}")
     whole = max(wholes, key=lambda f: f.version)
-    table, edits = spark.read.parquet(whole.path), read_edits(spark, store, name)
-    if edits is None:
+    table = spark.read.parquet(whole.path)
+    later = [f for f in files if f.version > whole.version]
+    new = [f.path for f in later if f.kind == NEW and (version is None or f.version <= version)]
+    if new:
+        table = table.union(spark.read.parquet(*new).select(table.columns))
+    # A file of edits may hold several versions; its own is the last of them.
+    edited = [f.path for f in later if f.kind == EDITED]
+    if not edited:
         return table
-    edits = edits.where(F.col("version") > whole.version)
+    edits = spark.read.parquet(*edited).where(F.col("version") > whole.version)
     if version is not None:
         edits = edits.where(F.col("version") <= version)
     last = edits.groupBy("id").agg(F.max_by(F.struct("deleted", *table.columns), "version").alias("row"))
@@ -98,13 +112,16 @@ def read_version(spark: SparkSession, store: str, name: str, version: int | None
     return table.join(last.select("id"), "id", "left_anti").select(table.columns).union(changed)
 
 
-def compact(spark: SparkSession, store: str) -> None:
-    """Merge each table's edits into a new whole copy for later reads; older versions keep their files."""
-    files = _files(spark, store)
+def compact(spark: SparkSession, store: str, names: list[str] | None = None) -> None:
+    """Merge new and edited rows of each table, or of `names`, into a new whole copy for later reads.
+
+    Older versions keep their files.
+    """
+    files = [f for f in _files(spark, store) if names is None or f.name in names]
     merged = []
     for name in sorted({f.name for f in files}):
         newest = max((f.version for f in files if f.name == name))
-        if newest > max(f.version for f in files if f.name == name and f.whole):
+        if newest > max(f.version for f in files if f.name == name and f.kind == WHOLE):
             merged.append((name, _written(read_version(spark, store, name), store, name), True, newest))
     if merged:
         _commit(spark, store, merged)

@@ -1,13 +1,11 @@
-"""Order intake as a stream: requests in, priced sale lines out, exactly once.
-
-Repeated deliveries are identical rows with one request id. Each micro-batch
-skips the ids that earlier batches have recorded, however old a request is,
-and records its own, also those of requests without any line. What is left is
-priced with the batch order-entry rules, which need nothing beyond the request
-itself and the catalog and buyer tables. Everything that batch n writes goes to
-``batch=n`` folders and its own record is not consulted, so replaying a batch
-after a restart rewrites the same files, and the checkpoint records which input
-files were consumed.
+"""Order intake as a stream: requests in, priced sale lines in the sales tables, exactly once.
+
+The sales tables lie in a history store (`sources.history`). Each micro-batch is priced
+with the batch order-entry rules and appended with one commit that covers everything it
+writes: the lines of both sales tables, which request each line came from, the refused
+requests, the ids of all requests taken in, and the sale ids it used up. A batch that
+stops before its commit has changed nothing. One that is replayed after its commit finds
+all its requests taken in and adds nothing, as do repeated deliveries, however late.
 """
 
 from __future__ import annotations
@@ -16,74 +14,96 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerspark.functions.ranking import with_position
 from ledgerspark.operators import orders
-from ledgerspark.sources.tables import path_exists
+from ledgerspark.sources import history
+from ledgerspark.sources.tables import SCHEMAS
 from ledgerspark.streaming.sources import stream_table
 
-LINE_COLUMNS = ["channel", "request_id", "pos", "book_id", "quantity", "shipping_cost", "total_price"]
-LINE_SCHEMA = (
-    "channel string, request_id bigint, pos int, book_id bigint, quantity int, shipping_cost decimal(10,2), "
-    "total_price decimal(10,2)"
-)
-
-
-def price_batch(requests: DataFrame, books: DataFrame, buyers: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Accepted offline lines, accepted online lines and rejected requests of one batch."""
-    off, off_rej = orders.price_offline_orders(requests, books, buyers)
-    on, on_rej = orders.price_online_orders(requests, books)
-    off_lines = off.select(
-        F.lit("offline").alias("channel"), "request_id", "pos", "book_id", "quantity",
-        F.lit(None).cast("decimal(10,2)").alias("shipping_cost"), "total_price", "buyer_id", "payment_status", "sale_date",
-    )
-    on_lines = on.select(
-        F.lit("online").alias("channel"), "request_id", "pos", "book_id", "quantity", "shipping_cost", "total_price",
-        "buyer_name", "buyer_address", "transfer_date", "sale_date",
-    )
-    rejected = off_rej.withColumn("channel", F.lit("offline")).unionByName(on_rej.withColumn("channel", F.lit("online")))
-    return off_lines, on_lines, rejected
-
-
-def start_order_intake(spark: SparkSession, requests_root: str, books: DataFrame, buyers: DataFrame, output: str,
+SALES = {"offline": "offline_sales", "online": "online_sales"}
+# Tables that the intake keeps in the store beside the sales tables.
+INTAKE_TABLES = {
+    "taken_requests": "request_id bigint",
+    "order_lines": "channel string, request_id bigint, pos int, id bigint",
+    "rejected_requests": "channel string, request_id bigint, received_at timestamp_ntz, reason string",
+    "used_ids": "name string, last bigint",
+}
+
+
+def create_store(spark: SparkSession, store: str, sales: dict[str, DataFrame | str]) -> None:
+    """Begin a history of both sales tables, given as rows or as paths of files to take as they are."""
+    empty = {name: spark.createDataFrame([], schema) for name, schema in INTAKE_TABLES.items()}
+    history.replace_tables(spark, store, dict(sales) | empty)
+    tops = [
+        history.read_version(spark, store, name).select(F.lit(name).alias("name"), F.coalesce(F.max("id"), F.lit(0)).alias("last"))
+        for name in SALES.values()
+    ]
+    history.append_rows(spark, store, {"used_ids": tops[0].union(tops[1])})
+
+
+def take_orders(requests: DataFrame, books: DataFrame, buyers: DataFrame, store: str) -> None:
+    """Append the lines of all `requests` that the store has not taken in yet, with new sale ids."""
+    spark = requests.sparkSession
+    requests = requests.dropDuplicates(["request_id"])
+    # Ids rise with time, so a range of them leaves most files of older requests unread.
+    low, high = requests.agg(F.min("request_id"), F.max("request_id")).first()
+    taken = history.read_version(spark, store, "taken_requests").where(F.col("request_id").between(F.lit(low), F.lit(high)))
+    # The rest feeds every output, so it is read and checked once.
+    fresh = requests.join(taken, "request_id", "left_anti").persist()
+    try:
+        if fresh.isEmpty():
+            return
+        last = {r.name: r.last for r in history.read_version(spark, store, "used_ids").groupBy("name").agg(F.max("last").alias("last")).collect()}
+        accepted, rejected = {}, {}
+        accepted["offline"], rejected["offline"] = orders.price_offline_orders(fresh, books, buyers)
+        accepted["online"], rejected["online"] = orders.price_online_orders(fresh, books)
+        added, links, used, refused = {}, [], [], []
+        for channel, name in SALES.items():
+            order = [F.col("received_at"), F.col("request_id"), F.col("pos")]
+            lines = with_position(accepted[channel], order, name="id").withColumn("id", F.col("id") + last[name])
+            added[name] = _as_table(lines, SCHEMAS[name])
+            links.append(_as_table(lines.withColumn("channel", F.lit(channel)), INTAKE_TABLES["order_lines"]))
+            used.append(lines.select(F.lit(name).alias("name"), F.coalesce(F.max("id"), F.lit(last[name])).alias("last")))
+            refused.append(_as_table(rejected[channel].withColumn("channel", F.lit(channel)), INTAKE_TABLES["rejected_requests"]))
+        added["taken_requests"] = fresh.select("request_id")
+        added["order_lines"], added["used_ids"], added["rejected_requests"] = (a.union(b) for a, b in (links, used, refused))
+        history.append_rows(spark, store, added)
+    finally:
+        fresh.unpersist()
+
+
+def _as_table(rows: DataFrame, schema: str) -> DataFrame:
+    """`rows` with the columns and types of a table."""
+    return rows.select(*[F.col(f.name).cast(f.dataType) for f in rows.sparkSession.createDataFrame([], schema).schema])
+
+
+def start_order_intake(spark: SparkSession, requests_root: str, books: DataFrame, buyers: DataFrame, store: str,
                        checkpoint: str, available_now: bool = True,
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the intake stream; lines go to ``output``/offline and ``output``/online."""
+    """Start the stream of order requests into the sales tables of `store`, made with `create_store`.
+
+    While it runs, nothing else may write to the store. `history.compact` merges the small
+    files of many batches between runs.
+    """
     stream = stream_table(spark, requests_root, "order_requests", max_files_per_trigger)
-    base = output.rstrip("/")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.dropDuplicates(["request_id"])
-        if path_exists(spark, f"{base}/requests"):
-            seen = spark.read.schema("request_id bigint, batch bigint").parquet(f"{base}/requests").where(F.col("batch") < batch_id)
-            batch = batch.join(seen.select("request_id"), "request_id", "left_anti")
-        # The batch feeds four outputs; keep it so the source is read once.
-        batch.persist()
-        try:
-            off, on, rejected = price_batch(batch, books, buyers)
-            off.write.mode("overwrite").parquet(f"{base}/offline/batch={batch_id}")
-            on.write.mode("overwrite").parquet(f"{base}/online/batch={batch_id}")
-            rejected.write.mode("overwrite").parquet(f"{base}/rejected/batch={batch_id}")
-            batch.select("request_id").write.mode("overwrite").parquet(f"{base}/requests/batch={batch_id}")
-        finally:
-            batch.unpersist()
-
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write).queryName("order_intake")
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).queryName("order_intake")
+    writer = writer.foreachBatch(lambda batch, _: take_orders(batch, books, buyers, store))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
-def read_intake_lines(spark: SparkSession, output: str) -> DataFrame:
-    """Every accepted line written so far, both channels."""
-    base = output.rstrip("/")
+def read_intake_lines(spark: SparkSession, store: str) -> DataFrame:
+    """(channel, request_id, pos, book_id, quantity, shipping_cost, total_price) of every line that
+    order requests added to the sales tables, as it stands there now."""
+    links = history.read_version(spark, store, "order_lines")
+    first = {r.channel: r.id for r in links.groupBy("channel").agg(F.min("id").alias("id")).collect()}
     parts = []
-    for channel in ("offline", "online"):
-        try:
-            parts.append(spark.read.parquet(f"{base}/{channel}").select(*LINE_COLUMNS))
-        except Exception as exc:  # a channel with no batch yet has no folder
-            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-                raise
-    if not parts:
-        return spark.createDataFrame([], LINE_SCHEMA)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    for channel, name in SALES.items():
+        # The least id goes to the scan, so older sales stay unread.
+        sales = history.read_version(spark, store, name).where(F.col("id") >= first.get(channel, 0))
+        if channel == "offline":
+            sales = sales.withColumn("shipping_cost", F.lit(None).cast("decimal(10,2)"))
+        parts.append(links.where(F.col("channel") == channel).join(sales, "id").select(
+            "channel", "request_id", "pos", "book_id", "quantity", "shipping_cost", "total_price"
+        ))
+    return parts[0].union(parts[1])
