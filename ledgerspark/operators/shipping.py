@@ -41,11 +41,12 @@ def search_areas(areas: DataFrame, terms: list[str]) -> DataFrame:
     return areas.select(F.explode(hits).alias("term"), "id", "name")
 
 
-def _replies(quotes: DataFrame) -> DataFrame:
+def _replies(quotes: DataFrame, *kept: str) -> DataFrame:
     v = F.try_parse_json(F.col("response"))
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     return quotes.select(
         "request_id",
+        *kept,
         is_object.alias("_obj"),
         F.try_variant_get(v, "$.success", "boolean").alias("_success"),
         F.try_variant_get(v, "$.error", "string").alias("_error"),
@@ -53,11 +54,12 @@ def _replies(quotes: DataFrame) -> DataFrame:
     ).where("_obj")
 
 
-def services(quotes: DataFrame) -> DataFrame:
-    """Pricing elements of successful replies with 1-based ``pos``."""
-    ok = _replies(quotes).where(F.coalesce(F.col("_success"), F.lit(False)))
-    return ok.select("request_id", F.posexplode("_pricing").alias("_p", "s")).select(
+def services(quotes: DataFrame, *kept: str) -> DataFrame:
+    """Pricing elements of successful replies with 1-based ``pos`` and the ``kept`` columns of their request."""
+    ok = _replies(quotes, *kept).where(F.coalesce(F.col("_success"), F.lit(False)))
+    return ok.select("request_id", *kept, F.posexplode("_pricing").alias("_p", "s")).select(
         "request_id",
+        *kept,
         (F.col("_p") + 1).cast("int").alias("pos"),
         F.col("s.company").alias("company"),
         F.col("s.type").alias("type"),
@@ -135,3 +137,52 @@ def cheapest_courier_per_area(rates: DataFrame, origin: str = SHOP_ORIGIN, couri
         "destination_area_id", "min_weight", "max_weight",
         F.col("b.company").alias("company"), F.col("b.type").alias("type"), F.col("b.price").alias("price"), "services",
     )
+
+
+def _offers(quotes: DataFrame) -> DataFrame:
+    """The newest offer (price, estimation_day, requested_at) per destination, courier, service and weight.
+
+    One request may offer a service twice; then the first in its reply counts. Few rows are
+    left of many replies before any join.
+    """
+    offered = services(quotes, "destination_area_id", "weight", "requested_at").where(
+        F.col("company").isNotNull() & F.col("type").isNotNull() & F.col("price").isNotNull()
+    )
+    service = [F.lower("company").alias("_company"), F.lower("type").alias("_type")]
+    age = F.struct("requested_at", "request_id", (-F.col("pos")).alias("place"))
+    newest = F.max_by(F.struct("price", "estimation_day", "requested_at"), age)
+    return offered.groupBy(F.col("destination_area_id").alias("_area"), *service, "weight").agg(newest.alias("offer"), F.max(age).alias("age"))
+
+
+def _fits(origin: str) -> Column:
+    """Whether an offer belongs to a row of the rate card."""
+    return (
+        (F.col("origin_area_id") == origin)
+        & (F.col("destination_area_id") == F.col("_area"))
+        & (F.lower("company") == F.col("_company"))
+        & (F.lower("type") == F.col("_type"))
+        & F.col("weight").between(F.col("min_weight"), F.col("max_weight"))
+    )
+
+
+def refresh_rate_card(rates: DataFrame, quotes: DataFrame, origin: str = SHOP_ORIGIN) -> DataFrame:
+    """The rate card with the price and delivery estimate that couriers last quoted for each row.
+
+    Adds ``old_price`` and ``quoted_at``, the time of the quote, NULL where none fits.
+    """
+    newest = rates.join(_offers(quotes), _fits(origin)).groupBy("pos").agg(F.max_by("offer", "age").alias("offer"))
+    quoted = F.col("offer").isNotNull()
+    return rates.join(newest, "pos", "left").select(
+        *[c for c in rates.columns if c not in ("price", "estimation_day")],
+        F.when(quoted, F.col("offer.price")).otherwise(F.col("price")).alias("price"),
+        F.when(quoted, F.col("offer.estimation_day")).otherwise(F.col("estimation_day")).alias("estimation_day"),
+        F.col("price").alias("old_price"),
+        F.col("offer.requested_at").alias("quoted_at"),
+    )
+
+
+def unlisted_offers(rates: DataFrame, quotes: DataFrame, origin: str = SHOP_ORIGIN) -> DataFrame:
+    """Newest offers that fit no row of the rate card, for adding rows to it by hand."""
+    return _offers(quotes).join(rates, _fits(origin), "left_anti").select(
+        F.col("_area").alias("destination_area_id"), F.col("_company").alias("company"), F.col("_type").alias("type"), "weight", "offer.*"
+    )

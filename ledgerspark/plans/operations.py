@@ -37,6 +37,18 @@ def cheapest_courier_per_area(spark: SparkSession, root: str) -> DataFrame:
     return shipping.cheapest_courier_per_area(Tables(spark, root).rate_card)
 
 
+def refresh_rate_card(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return shipping.refresh_rate_card(t.rate_card, t.quote_log)
+
+
+def write_refreshed_rate_card(spark: SparkSession, root: str, target: str) -> None:
+    """Write the refreshed card to the new folder ``target``/rate_card and offers without a row to ``target``/unlisted_offers."""
+    t = Tables(spark, root)
+    write_table(shipping.unlisted_offers(t.rate_card, t.quote_log), f"{target}/unlisted_offers")
+    write_table(refresh_rate_card(spark, root).select(t.rate_card.columns), f"{target}/rate_card")
+
+
 def ingest_uploads(spark: SparkSession, root: str) -> DataFrame:
     return assets.ingest_uploads(Tables(spark, root).uploads)
 
