@@ -230,6 +230,17 @@ def test_masked_addresses_and_numbers_without_plus_are_added(spark):
         assert len(row.spans.split(",")) == 2 + row.n_email + row.n_phone
 
 
+def test_a_text_with_very_many_addresses_is_read_whole(spark):
+    # Made-up addresses and numbers.
+    many = [f"10.{k % 250}.{k // 250}.7" for k in range(40_000)]
+    few = [f"call +44 20 7946 {k:04d}, not 20 7946 {k:04d}" for k in range(50)]
+    found = {r.doc_id: r for r in personal_data.personal_data(documents(spark, [" ".join(many), *few])).collect()}
+    starts = np.cumsum([0] + [len(m) + 1 for m in many[:-1]])
+    listed = ",".join(f"ip:{a}:{a + len(m)}" for a, m in zip(starts, many))
+    assert found[0].n_ip == len(many) and found[0].base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+    assert found[0].spans == listed and all(found[k].n_phone == 1 for k in range(1, 51))
+
+
 def test_main_text_keeps_the_article_alone():
     # A made-up page.
     html = (
