@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.session import ship_package, work_dir
 from ledgerspark.sources.tables import Tables, table_path
-from ledgerspark.streaming import intake, totals
+from ledgerspark.streaming import edited_totals, intake, totals
 
 
 def streaming_daily_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -37,3 +37,14 @@ def streaming_order_intake(spark: SparkSession, root: str) -> DataFrame:
     q = intake.start_order_intake(spark, root, t.books, t.offline_buyers, store, f"{base}/checkpoint")
     q.awaitTermination()
     return intake.read_intake_lines(spark, store)
+
+
+def streaming_totals_after_edits(spark: SparkSession, root: str) -> DataFrame:
+    """Daily revenue and cash totals after all streamed edits and deletions."""
+    t = Tables(spark, root)
+    base = work_dir(spark, "edited-totals")
+    store = f"{base}/store"
+    edited_totals.create_store(spark, store, {name: table_path(spark, root, name) for name in edited_totals.TABLES})
+    q = edited_totals.start_totals(spark, root, t.books, t.offline_buyers, store, f"{base}/checkpoint")
+    q.awaitTermination()
+    return edited_totals.read_totals(spark, store)
