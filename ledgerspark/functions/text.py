@@ -38,6 +38,11 @@ def strip_ws(c: Column | str) -> Column:
     return F.regexp_replace(col_(c), _EDGE_SPACE, "")
 
 
+def plain(c: Column | str) -> Column:
+    """Lower-cased, trimmed, each run of Unicode white space one space."""
+    return F.trim(F.regexp_replace(F.lower(col_(c)), r"(?U)\s+", " "))
+
+
 def blank(c: Column | str) -> Column:
     """True when the value is NULL or empty after stripping white space."""
     s = strip_ws(c)

@@ -396,6 +396,11 @@ def write_json_lines(df: DataFrame, path: str) -> None:
 
 def online_order_reconstruction(online: DataFrame) -> DataFrame:
     """Regroup stored shipped lines into orders: same buyer, address, transfer date and sale second."""
+    return online_orders(online).drop("no_shipping")
+
+
+def online_orders(online: DataFrame) -> DataFrame:
+    """The reconstructed orders with ``no_shipping``, their number of lines without a shipping cost."""
     return (
         online.where(F.col("sale_date").isNotNull())
         .groupBy("buyer_name", "buyer_address", "transfer_date", F.date_trunc("second", "sale_date").cast("timestamp_ntz").alias("sale_second"))
@@ -405,11 +410,11 @@ def online_order_reconstruction(online: DataFrame) -> DataFrame:
             F.coalesce(F.sum("shipping_cost"), F.lit(0)).cast(SUM_MONEY).alias("shipping"),
             F.sum("total_price").cast(SUM_MONEY).alias("total"),
             F.min("id").alias("first_id"),
+            F.count_if(F.col("shipping_cost").isNull()).alias("no_shipping"),
         )
     )
 
 
-
 def offline_sales_report(sales: DataFrame, buyers: DataFrame, books: DataFrame, status=None, start=None, end=None) -> DataFrame:
     """The in-store sales export sheet, newest entry first.
 

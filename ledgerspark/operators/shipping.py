@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.numbers import read_decimal
+from ledgerspark.functions.text import plain
 
 SHOP_ORIGIN = "AR0000001"
 COURIERS = ("jnt", "jne", "sicepat")
@@ -19,6 +20,8 @@ COURIERS = ("jnt", "jne", "sicepat")
 DEFAULT_QUOTE_ERROR = "Gagal mengambil data ongkir. Periksa kembali input Anda."
 PRICING_SHAPE = "array<struct<company:string,type:string,description:string,price:string,estimation_day:string>>"
 MIN_TERM_LENGTH = 3
+# Places are looked up by at most this many of their first characters.
+PLACE_KEY = 12
 
 
 def normalized_estimate(c: Column) -> Column:
@@ -186,3 +189,44 @@ def unlisted_offers(rates: DataFrame, quotes: DataFrame, origin: str = SHOP_ORIG
     return _offers(quotes).join(rates, _fits(origin), "left_anti").select(
         F.col("_area").alias("destination_area_id"), F.col("_company").alias("company"), F.col("_type").alias("type"), "weight", "offer.*"
     )
+
+
+def places_of_addresses(addresses: DataFrame, places: DataFrame) -> DataFrame:
+    """(address, place) with the longest of the ``place`` texts that each distinct ``address`` holds.
+
+    Ties go to the first by code points; addresses without any place are left out. Every piece
+    of an address as long as a key is looked up among the places' beginnings, so an address
+    meets only places that begin like something in it.
+    """
+    names = places.select("place").where(F.length("place") > 0).distinct()
+    size = names.agg(F.least(F.min(F.length("place")), F.lit(PLACE_KEY)).alias("size"))  # one row
+    keyed = names.crossJoin(F.broadcast(size)).select("place", F.left("place", F.col("size")).alias("key"))
+    asked = addresses.select("address").distinct().crossJoin(F.broadcast(size)).where(F.length("address") >= F.col("size"))
+    starts = F.sequence(F.lit(1), F.length("address") - F.col("size") + 1)
+    pieces = F.array_distinct(F.transform(starts, lambda at: F.substring("address", at, F.col("size"))))
+    held = asked.select("address", F.explode(pieces).alias("key")).join(keyed, "key").where(F.col("address").contains(F.col("place")))
+    return held.groupBy("address").agg(F.min_by("place", F.struct(-F.length("place"), "place")).alias("place"))
+
+
+def shipping_by_destination(orders: DataFrame, areas: DataFrame, rates: DataFrame, origin: str = SHOP_ORIGIN, couriers=COURIERS) -> DataFrame:
+    """Orders, shipping charged and the cheapest courier's price for each place that orders go to.
+
+    ``orders`` are those of ``sales.online_orders``. A place is an area's name up to its second
+    comma. ``below`` counts the orders charged less than ``floor``, the lowest price of any
+    service to the place, and ``shortfall`` sums what they lack; orders with a line without a
+    shipping cost are left out of both. Orders to no known place share the row with place NULL.
+    """
+    located = areas.select(F.col("id").alias("destination_area_id"), F.trim(F.substring_index(plain("name"), ",", 2)).alias("place"))
+    cheapest = _shop_rates(rates, origin, couriers).groupBy("destination_area_id").agg(F.min("price").alias("price"))
+    floors = located.join(cheapest, "destination_area_id").groupBy("place").agg(F.min("price").alias("floor"))
+    # Orders are added up by address and charge first, so a place with very many orders is a few rows.
+    charged = orders.groupBy(plain("buyer_address").alias("address"), "shipping", (F.col("no_shipping") == 0).alias("known")).agg(F.count("*").alias("n"))
+    sent = charged.join(places_of_addresses(charged, located), "address", "left").join(floors, "place", "left")
+    lack = F.when(F.col("known") & (F.col("shipping") < F.col("floor")), F.col("floor") - F.col("shipping"))
+    return sent.groupBy("place").agg(
+        F.sum("n").alias("orders"),
+        F.sum(F.col("shipping") * F.col("n")).cast("decimal(20,2)").alias("shipping"),
+        F.min("floor").cast("decimal(10,2)").alias("floor"),
+        F.coalesce(F.sum(F.when(lack.isNotNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("below"),
+        F.coalesce(F.sum(lack * F.col("n")), F.lit(0)).cast("decimal(20,2)").alias("shortfall"),
+    )

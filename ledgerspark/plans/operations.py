@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerspark.operators import assets, quality, shipping
+from ledgerspark.operators import assets, quality, sales, shipping
 from ledgerspark.sources.snapshots import write_table
 from ledgerspark.sources.tables import BUSINESS_TABLES, Tables, scan_table
 
@@ -37,6 +37,11 @@ def cheapest_courier_per_area(spark: SparkSession, root: str) -> DataFrame:
     return shipping.cheapest_courier_per_area(Tables(spark, root).rate_card)
 
 
+def shipping_by_destination(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return shipping.shipping_by_destination(sales.online_orders(t.online_sales), t.areas, t.rate_card)
+
+
 def refresh_rate_card(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return shipping.refresh_rate_card(t.rate_card, t.quote_log)
