@@ -255,3 +255,29 @@ def unpaid_sale_risk(offline: DataFrame, cutoff="2026-01-01") -> DataFrame:
     model = pipeline.fit(feats.where("_train"))
     scored = model.transform(feats.where(~F.col("_train")))
     return scored.select("id", vector_to_array("probability")[1].alias("p_unpaid"))
+
+
+def book_demand_forecast(books: DataFrame, offline: DataFrame, online: DataFrame, month: dt.date, months: int = 18) -> DataFrame:
+    """(book_id, forecast): copies of each book expected to sell in the month that begins on ``month``.
+
+    The forecast lies halfway between the mean and the median of the book's last ``months``
+    months, those without sales counting 0: single large orders move the median little, and the
+    mean keeps slow sellers above 0. Lines sold in ``month`` or later are not looked at. A
+    history shorter than ``months`` is taken from its first month on.
+    """
+    lines = offline.select("book_id", "quantity", "sale_date").unionByName(online.select("book_id", "quantity", "sale_date"))
+    age = F.months_between(F.lit(month), F.trunc("sale_date", "MM")).cast("int")  # 1 for the month before
+    sold = lines.where(F.col("sale_date") < F.lit(month)).select("book_id", "quantity", age.alias("age")).where(F.col("age") <= months)
+    # At most `months` rows a book are left before they are put together.
+    monthly = sold.groupBy("book_id", "age").agg(F.sum("quantity").cast("double").alias("units"))
+    length = monthly.agg(F.coalesce(F.max("age"), F.lit(1)).alias("n"))  # one row
+    units = monthly.groupBy("book_id").agg(F.collect_list("units").alias("units"))
+    filled = units.crossJoin(F.broadcast(length)).select(
+        "book_id", "n", F.array_sort(F.concat("units", F.array_repeat(F.lit(0.0), F.col("n") - F.size("units")))).alias("units")
+    )
+    low, high = (F.get("units", F.floor(at / 2).cast("int")) for at in (F.col("n") - 1, F.col("n")))
+    mean = F.aggregate("units", F.lit(0.0), lambda total, u: total + u) / F.col("n")
+    expected = filled.select("book_id", ((mean + (low + high) / 2) / 2).alias("forecast"))
+    return books.select(F.col("id").alias("book_id")).join(expected, "book_id", "left").select(
+        "book_id", F.coalesce("forecast", F.lit(0.0)).alias("forecast")
+    )

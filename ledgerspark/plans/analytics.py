@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerspark.functions.dates import as_date
 from ledgerspark.operators import analytics
 from ledgerspark.sources.tables import Tables
 
@@ -32,5 +33,10 @@ def daily_revenue_forecast(spark: SparkSession, root: str, train_end="2026-03-31
     return analytics.daily_revenue_forecast(t.offline_sales, t.online_sales, train_end, horizon)
 
 
+def book_demand_forecast(spark: SparkSession, root: str, month="2026-04-01") -> DataFrame:
+    t = Tables(spark, root)
+    return analytics.book_demand_forecast(t.books, t.offline_sales, t.online_sales, as_date(month))
+
+
 def unpaid_sale_risk(spark: SparkSession, root: str, cutoff="2026-01-01") -> DataFrame:
     return analytics.unpaid_sale_risk(Tables(spark, root).offline_sales, cutoff)
