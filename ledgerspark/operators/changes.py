@@ -125,19 +125,20 @@ def _resolve(
     outcomes = status.select("change_id", "o", "action", "id", outcome.alias("outcome"), "guard_count")
 
     applied = outcomes.where(F.col("outcome") == "applied")
-    killed = applied.where(F.col("action") == "delete").select("id").distinct()
     done = status.join(applied.select("change_id"), "change_id", "left_semi")
-    changed_rows = done.where(F.col("action").isin("insert", "update"))
-    last = changed_rows.groupBy("id").agg(F.max_by(F.struct(*values), "o").alias("_new"))
-    inserted = changed_rows.where(F.col("action") == "insert").select("id", *kept)
-    # The table is read once (no self-join on id), and only the edited ids meet ``last``.
-    merged = table.select("id", *values, *kept).join(last, "id", "left").select(
+    deletes = F.col("action") == "delete"
+    edits = done.groupBy("id").agg(F.max_by(F.struct(*values), F.when(~deletes, F.col("o"))).alias("_new"), F.max(deletes).alias("_gone"))
+    stays = ~F.coalesce("_gone", F.lit(False))
+    inserted = done.where(F.col("action") == "insert").select("id", *kept)
+    # The table is read once and meets all its edits in one join by id. The hint keeps its rows spread by id: with a
+    # broadcast chosen while the job runs, one task reads all that one input file or row group gave.
+    merged = table.select("id", *values, *kept).join(edits.hint("shuffle_hash"), "id", "left").where(stays).select(
         "id",
         *[F.when(F.col("_new").isNotNull(), F.col(f"_new.{v}")).otherwise(F.col(v)).alias(v) for v in values],
         *kept,
     )
-    new_rows = last.join(inserted, "id").select("id", *[F.col(f"_new.{v}").alias(v) for v in values], *kept)
-    result = merged.unionByName(new_rows).join(killed, "id", "left_anti").select(*table.columns)
+    new_rows = edits.where(stays).join(inserted, "id").select("id", *[F.col(f"_new.{v}").alias(v) for v in values], *kept)
+    result = merged.unionByName(new_rows).select(*table.columns)
     return Resolved(result, outcomes, done.select("change_id", "o", "action", "id", *values))
 
 

@@ -210,6 +210,22 @@ def test_edit_reprices_at_todays_price(spark, t):
     assert (row.total_price, row.payment_status, row.sale_date) == (D("40000.00"), "Lunas", T(2025, 8, 3, 23, 59, 59))
 
 
+def test_edited_table_stays_spread_over_tasks(spark, t):
+    # All rows come from the first of eight parts, as from a file with a single row group.
+    given = {"buyer_id": 1, "book_id": 1, "quantity": 1, "total_price": 5, "payment_status": "Lunas", "sale_date": None}
+    types = {f.name: f.dataType for f in t["offline"].schema}
+    sales = spark.range(0, 64_000, 1, 8).where("id < 8000").select("id", *[F.lit(v).cast(types[c]).alias(c) for c, v in given.items()])
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        table = changes.apply_offline_sale_changes(sales, _changes(spark, [("offline_sales", "delete", "5", None)]), t["books"], t["buyers"]).table
+        sizes = [r["count"] for r in table.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set(coalesce, before)
+    assert sum(sizes) == 7999 and max(sizes) < 2000
+
+
 def test_buyer_delete_guard(spark, t):
     ch = _changes(spark, [("offline_buyers", "delete", "1", None), ("offline_buyers", "delete", "3", None)])
     res = changes.apply_buyer_changes(t["buyers"], ch, t["offline"])
