@@ -230,6 +230,16 @@ def test_masked_addresses_and_numbers_without_plus_are_added(spark):
         assert len(row.spans.split(",")) == 2 + row.n_email + row.n_phone
 
 
+def test_every_document_of_a_large_corpus_teaches_masked_addresses(spark):
+    # Made-up addresses. They stand only in documents that a third of the ids, chosen by their hash, would leave out.
+    ids = spark.range(60_000).withColumnRenamed("id", "doc_id")
+    address = F.format_string("Write to user%d@mail.example.org, or to name%d (at) host.example.org.", "doc_id", "doc_id")
+    holds = (F.pmod(F.xxhash64("doc_id"), F.lit(3)) != 0) & (F.col("doc_id") % 100 == 7)
+    found = personal_data.personal_data(ids.select("doc_id", F.when(holds, address).otherwise("no address").alias("text")))
+    spans = [r.spans.split(",") for r in found.where("n_email > 0").collect()]
+    assert len(spans) > 300 and {len(s) for s in spans} == {2}
+
+
 def test_a_text_with_very_many_addresses_is_read_whole(spark):
     # Made-up addresses and numbers.
     many = [f"10.{k % 250}.{k // 250}.7" for k in range(40_000)]
