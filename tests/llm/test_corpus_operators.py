@@ -4,6 +4,7 @@ import hashlib
 import os
 import re
 import time
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -339,6 +340,20 @@ def test_toxicity_is_found_on_unseen_labels(spark, data_dir):
     assert sum(r.toxic for r in rows if r.known == 0) <= 0.01 * len(rows)
 
 
+def test_learning_toxicity_from_long_texts_takes_little_memory(spark):
+    # Made-up texts of 5000 words that no other text holds; "badword" stands for a toxic word.
+    words = "concat_ws(' ', transform(sequence(1, 5000), k -> concat('w', hex(xxhash64(id, k)))))"
+    docs = spark.range(200).selectExpr("id doc_id", f"concat({words}, if(id % 4 = 0, ' badword', '')) text")
+    tracemalloc.start()
+    try:
+        graded = toxicity.toxicity(docs, docs.selectExpr("doc_id", "int(doc_id % 4 = 0) toxic"))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 5_000_000
+    assert {r.doc_id for r in graded.where("toxic").collect()} == set(range(0, 200, 4))
+
+
 def test_quality_holds_on_unseen_labels(labelled):
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     rows = quality.quality_scores(*labelled, held_out).join(labelled[1], "doc_id").where("held_out and quality is not null").collect()
